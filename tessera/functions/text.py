@@ -24,10 +24,46 @@ def java_split(line: Column, sep: str) -> Column:
     """
     pat = re.escape(sep)
     stripped = F.regexp_replace(line, f"(?:{pat})+\\z", "")
-    return F.when(line == "", F.array(F.lit(""))).otherwise(F.split(stripped, pat, -1))
+    return _split_stripped(line, stripped, pat)
 
 
 def text_lines(text: Column) -> Column:
     """Lines of a text split at ``\\n``; a final ``\\n`` starts no extra line."""
     stripped = F.regexp_replace(text, "\n\\z", "")
     return F.when(stripped == "", F.array(F.lit(""))).otherwise(F.split(stripped, "\n", -1))
+
+
+# Java's \s: space, tab, newline, vertical tab, form feed, carriage return.
+WHITESPACE = "[ \t\n\x0b\x0c\r]"
+
+
+def java_split_class(line: Column, char_class: str) -> Column:
+    """``java_split`` for a one-character class such as ``WHITESPACE``."""
+    stripped = F.regexp_replace(line, f"{char_class}+\\z", "")
+    return _split_stripped(line, stripped, char_class)
+
+
+def _split_stripped(line: Column, stripped: Column, pattern: str) -> Column:
+    empty = F.array().cast("array<string>")
+    return (
+        F.when(line == "", F.array(F.lit("")))
+        .when(stripped == "", empty)
+        .otherwise(F.split(stripped, pattern, -1))
+    )
+
+
+def whitespace_tokens(text: Column) -> Column:
+    """Lower-cased text split at every single whitespace character, Java
+    style: leading and inner empty tokens kept, trailing ones dropped."""
+    return java_split_class(F.lower(text), WHITESPACE)
+
+
+def word_tokens(text: Column) -> Column:
+    """Lower-cased text split at every character other than ASCII letters,
+    digits and underscore, without empty tokens."""
+    return F.filter(F.split(F.lower(text), "[^a-zA-Z0-9_]", -1), lambda t: t != "")
+
+
+def line_words(text: Column) -> Column:
+    """All words of a text: lines at ``\\n``, then single spaces, Java style."""
+    return F.flatten(F.transform(text_lines(text), lambda line: java_split(line, " ")))
