@@ -20,6 +20,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v, digits: int):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -32,8 +34,6 @@ def norm(v, digits: int):
         if set(v) == {"key", "value"} and isinstance(v["key"], list):
             v = dict(zip(v["key"], v["value"]))
         return tuple(sorted((norm(k, digits), norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(norm(x, digits) for x in v)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     return v
