@@ -12,3 +12,12 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package run inside Spark tasks (pandas and Arrow batch
+# functions). Pickling them by value lets executors run them without the
+# package being installed there.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
