@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.ipv4 import ipv4_number
-from tessera.functions.text import fields, java_split, line_words
+from tessera.functions.text import fields, java_split, text_lines
 from tessera.operators.interval_join import join_ranges
 
 
@@ -26,7 +26,8 @@ def line_word_counts(lines: DataFrame) -> DataFrame:
 
 def text_word_counts(docs: DataFrame) -> DataFrame:
     """Words of multi-line texts (lines, then single spaces), counted."""
-    words = docs.select(F.explode(line_words(F.col("text"))).alias("word"))
+    lines = docs.select(F.explode(text_lines(F.col("text"))).alias("line"))
+    words = lines.select(F.explode(java_split(F.col("line"), " ")).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
