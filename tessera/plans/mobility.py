@@ -22,7 +22,7 @@ from tessera.session import materialize, run_dir
 from tessera.sinks.text import write_tuple_lines
 from tessera.sources.tables import BS_LOG_SCHEMA, STATIONS_SCHEMA, read_table
 
-# DuckDB statement for the usable station events, shared by the reference SQL below.
+# DuckDB statement for the usable station events, shared by the SQL statements below.
 STATION_EVENTS_SQL = """
 ev AS (
   SELECT phone, station, time, flag,
