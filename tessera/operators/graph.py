@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import shared_dir
+
 
 class RoundLimitReached(RuntimeError):
     """The closure still grew after the allowed number of rounds."""
@@ -26,6 +28,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     survives lost executors. Reaching ``max_rounds`` with new pairs still
     appearing raises instead of returning a partial closure.
     """
+    shared_dir(edges.sparkSession)
     base = edges.select("src", "dst").distinct().checkpoint()
     known = base
     delta = base

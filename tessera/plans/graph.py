@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import graph
-from tessera.session import shared_dir
 from tessera.sources.tables import read_table
 
 
@@ -15,7 +14,6 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transitive_closure(spark: SparkSession, data_dir: str, max_rounds: int = 100) -> DataFrame:
     """Every ordered pair joined by a directed path; ``(v, v)`` only on cycles."""
-    shared_dir(spark)
     return graph.transitive_closure(_links(spark, data_dir), max_rounds)
 
 

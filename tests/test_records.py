@@ -136,3 +136,20 @@ def test_store_writer_failure_fails_job(spark):
     df = spark.createDataFrame([("1", "f", "q", bytearray(b"v"), 1)], cells.CELL_PUTS_SCHEMA)
     with pytest.raises(Exception):
         write_partitions(df, lambda pid, attempt: Broken())
+
+
+def test_delimited_scan_error_modes(spark):
+    from tessera.sources.delimited import UnreadableLine, delimited_scan
+
+    # Person lines made up for the test: "id name age", one short and one non-numeric.
+    lines = spark.createDataFrame([("1 Michael 29",), ("2 Andy 30 extra",), ("3 Justin",), ("x Bad 5",), ("4  Doubled 19",)], "value string")
+    fields = [(0, "id", "bigint"), (1, "name", "string"), (2, "age", "int")]
+    with pytest.raises(UnreadableLine):
+        delimited_scan(lines, " ", fields)
+    kept = delimited_scan(lines, " ", fields, on_error="null").collect()
+    assert len(kept) == 5 and kept[2].age is None and kept[3].id is None
+    dropped = sorted(r.id for r in delimited_scan(lines, " ", fields, on_error="drop").collect())
+    assert dropped == [1, 2]
+    comma = spark.createDataFrame([("Michael, 29",), ("Andy, 30",)], "value string")
+    got = delimited_scan(comma, ",", [(0, "name", "string"), (1, "age", "int")]).collect()
+    assert [(r.name, r.age) for r in got] == [("Michael", 29), ("Andy", 30)]
