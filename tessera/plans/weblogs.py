@@ -180,3 +180,21 @@ SELECT f[1] AS ts, f[2] AS url, f[3] AS extra FROM f
 def approx_top_urls(spark: SparkSession, data_dir: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """URLs with at least ``support`` of all clicks, counts within ``error``."""
     return heavy_hitters(click_urls(read_lines(spark, data_dir, "click_log")), "url", support, error)
+
+
+def host_daily_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per host and calendar day of the click time; lines without a
+    host or a valid time are left out."""
+    rows, _rejected = click_records(read_lines(spark, data_dir, "click_log"))
+    dated = rows.where(F.col("host").isNotNull() & F.col("clicked_at").isNotNull())
+    return dated.groupBy("host", F.to_date("clicked_at").alias("day")).agg(F.count(F.lit(1)).alias("clicks"))
+
+
+HOST_DAILY_CLICKS_SQL = f"""
+WITH f AS (SELECT string_split(value, chr(9)) AS f FROM click_log),
+g AS (SELECT f[1] AS t, f[2] AS url FROM f WHERE f[2] IS NOT NULL AND f[2] <> ''),
+h AS (SELECT {HOST_SQL} AS host,
+             CASE WHEN regexp_full_match(t, '[0-9]{{14}}') THEN try_strptime(t, '%Y%m%d%H%M%S') END AS ts FROM g)
+SELECT host, CAST(ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS clicks
+FROM h WHERE host IS NOT NULL AND ts IS NOT NULL GROUP BY host, CAST(ts AS DATE)
+"""

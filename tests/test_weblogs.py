@@ -20,6 +20,8 @@ ORACLES = [
     ("hits_by_region", geoip.hits_by_region, geoip.HITS_BY_REGION_SQL),
     ("top_hosts_per_region", geoip.top_hosts_per_region, geoip.TOP_HOSTS_PER_REGION_SQL),
     ("salted_rowkeys", geoip.salted_rowkeys, geoip.SALTED_ROWKEYS_SQL),
+    ("region_hourly_hits", geoip.region_hourly_hits, geoip.REGION_HOURLY_HITS_SQL),
+    ("host_daily_clicks", weblogs.host_daily_clicks, weblogs.HOST_DAILY_CLICKS_SQL),
 ]
 
 
