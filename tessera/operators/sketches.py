@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 
 def distinct_per_group(
     df: DataFrame, group: str, value: str, name: str, rsd: float = 0.01, exact_below: int = 150
@@ -42,8 +44,9 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float =
     task loses less than ``error * N`` overall, so summing the reports gives
     counts within ``error * N``; keys whose estimate reaches
     ``support - error`` are returned, which includes every true heavy hitter
-    and nothing under ``support - 2 * error``. Only a bounded number of rows
-    per task is shuffled.
+    and nothing under ``support - 2 * error``. The table is read once; only a
+    bounded report per task (at most ``1 / error`` keys and the task's row
+    total) is stored and shuffled.
     """
 
     def local_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,11 +56,17 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float =
         keys = pd.concat(parts, ignore_index=True)
         counts = keys.value_counts()
         kept = counts[counts >= error * len(keys)]
-        yield pd.DataFrame({"k": kept.index.astype(object), "c": kept.values.astype("int64")})
+        yield pd.DataFrame(
+            {
+                "k": list(kept.index.astype(object)) + [None],
+                "c": list(kept.values.astype("int64")) + [0],
+                "n": [0] * len(kept) + [len(keys)],
+            }
+        )
 
-    total = df.count()
-    reports = df.select(key).mapInPandas(local_counts, "k string, c long")
-    summed = reports.groupBy("k").agg(F.sum("c").alias("hits"))
+    reports = materialize(df.select(key).mapInPandas(local_counts, "k string, c long, n long"), df.sparkSession, "heavy_hitters")
+    total = reports.agg(F.sum("n")).first()[0] or 0
+    summed = reports.where(F.col("k").isNotNull()).groupBy("k").agg(F.sum("c").alias("hits"))
     return summed.where(F.col("hits") >= (support - error) * total).select(
         F.col("k").alias(key), F.col("hits").cast("bigint").alias("hits")
     )
