@@ -73,7 +73,9 @@ class _FileCellWriter:
     def __init__(self, path: str, partition_id: int):
         import pyarrow.fs as pafs
 
-        self.fs, self.root = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+        if "://" not in path:
+            path = "file://" + path.removeprefix("file:")
+        self.fs, self.root = pafs.FileSystem.from_uri(path)
         self.fs.create_dir(self.root, recursive=True)
         self.partition_id = partition_id
         self.seq = 0
