@@ -99,3 +99,13 @@ def test_word_count_text_folder(spark, sf0001, scratch):
 def test_word2vec_vectors(spark, sf0001):
     rows = text.word2vec_embed(spark, sf0001).collect()
     assert len(rows) == 200 and all(len(r.vector) == 3 for r in rows)
+
+
+def test_token_counts_with_a_python_tokenizer(spark):
+    from tessera.operators.features import token_counts
+
+    df = spark.createDataFrame([(1, "a b  c"), (2, None), (3, "")], "id int, text string")
+    got = {r.id: r.n_tokens for r in token_counts(df, "text", tokenizer=str.split).collect()}
+    assert got == {1: 3, 2: None, 3: 0}
+    arrays = spark.createDataFrame([(1, ["x", "y"])], "id int, toks array<string>")
+    assert token_counts(arrays, "toks").first().n_tokens == 2
