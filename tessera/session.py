@@ -15,8 +15,10 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the cluster, taken from ``spark.checkpoint.dir``.
 
     The cluster names its shared folder in that setting. Only when it is unset
-    (as in a local test session) a fresh local folder is made and registered as
-    the checkpoint folder, so that ``checkpoint()`` also works.
+    in a local session (as in tests) a fresh local folder is made and
+    registered as the checkpoint folder, so that ``checkpoint()`` also works;
+    a cluster session without the setting is an error, because a
+    machine-local folder is not visible to other executors.
     """
     conf = spark.sparkContext.getConf()
     base = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
@@ -24,6 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="tessera-")
         spark.sparkContext.setCheckpointDir(base)
     elif not spark.sparkContext.getCheckpointDir():
