@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def packed_timestamp(packed: Column) -> Column:
     """A ``yyyyMMddHHmmss`` number as a wall-clock timestamp without zone.
 
@@ -24,18 +21,35 @@ def packed_timestamp(packed: Column) -> Column:
     )
 
 
+def wall_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less timestamp, read
+    on its own wall clock. Built from the day number and the clock fields,
+    because date arithmetic on timestamps goes through the session time
+    zone and would shift across daylight-saving changes."""
+    t = ts.cast("timestamp_ntz")
+    day = F.unix_date(F.to_date(t)).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return (
+        day * F.lit(86_400_000_000)
+        + F.hour(t).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(t).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 on the same wall clock."""
-    return _diff("SECOND", ts)
+    return F.floor(wall_micros(ts) / F.lit(1_000_000)).cast("bigint")
 
 
 def epoch_millis(ts: Column) -> Column:
     """Whole milliseconds from 1970-01-01 00:00:00 on the same wall clock."""
-    return _diff("MILLISECOND", ts)
+    return F.floor(wall_micros(ts) / F.lit(1_000)).cast("bigint")
 
 
-def _diff(unit: str, ts: Column) -> Column:
-    return F.timestamp_diff(unit, F.expr(_EPOCH), ts.cast("timestamp_ntz"))
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 on the same wall clock."""
+    return wall_micros(ts)
 
 
 def packed_seconds(packed: Column) -> Column:
@@ -62,3 +76,19 @@ def packed_text_timestamp(text: Column, millis: bool = False) -> Column:
         part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), secs.cast("decimal(8,6)")
     )
     return F.when(digits, ts)
+
+
+def from_wall_micros(micros: Column) -> Column:
+    """The zone-less timestamp ``micros`` microseconds after 1970-01-01
+    00:00:00, built from its date and time of day."""
+    day = F.floor(micros / F.lit(86_400_000_000)).cast("bigint")
+    rest = micros - day * F.lit(86_400_000_000)
+    date = F.date_from_unix_date(day.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(date),
+        F.month(date),
+        F.dayofmonth(date),
+        (rest / F.lit(3_600_000_000)).cast("int"),
+        ((rest / F.lit(60_000_000)).cast("bigint") % 60).cast("int"),
+        ((rest % F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.ipv4 import ipv4_number
 from tessera.functions.text import fields, java_split, text_lines
+from tessera.functions.times import epoch_micros, from_wall_micros
 from tessera.operators.interval_join import join_ranges
 
 
@@ -35,10 +36,13 @@ def interval_word_counts(lines: DataFrame, seconds: int = 2, time_col: str = "ar
     """Word counts per fixed ``seconds``-long interval of arrival time, with
     no carry-over between intervals. State of an interval is dropped once
     arrivals are ``late`` past it."""
-    ts = F.col(time_col).cast("timestamp")
-    words = lines.select(ts.alias("_t"), F.explode(java_split(F.col("value"), " ")).alias("word")).withWatermark("_t", late)
+    # The wall-clock reading taken as UTC: intervals then align to the epoch
+    # whatever the session time zone, with no daylight-saving gaps.
+    instant = F.timestamp_micros(epoch_micros(F.col(time_col)))
+    words = lines.select(instant.alias("_t"), F.explode(java_split(F.col("value"), " ")).alias("word")).withWatermark("_t", late)
     counts = words.groupBy(F.window("_t", f"{seconds} seconds"), "word").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(F.col("window.start").cast("timestamp_ntz").alias("batch_start"), "word", "n")
+    start = from_wall_micros(F.unix_micros(F.col("window.start")))
+    return counts.select(start.alias("batch_start"), "word", "n")
 
 
 def region_counts(lines: DataFrame, rules: DataFrame) -> DataFrame:
