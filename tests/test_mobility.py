@@ -93,3 +93,42 @@ def test_stays_cross_bucket_boundaries(spark):
     for bucket in (60, 3600, 86400):
         got = sorted((r.station, r.seconds) for r in paired_stays(events, bucket).collect())
         assert got == [("S", 120)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_station_visitor_estimates(spark, request, which):
+    from tests.oracle import duck
+
+    data_dir = request.getfixturevalue(which)
+    got = {r.station: r.phones for r in mobility.approx_station_visitors(spark, data_dir).collect()}
+    exact = dict(
+        duck(data_dir)
+        .execute("SELECT station, count(DISTINCT phone) FROM bs_log WHERE phone IS NOT NULL AND station IS NOT NULL GROUP BY 1")
+        .fetchall()
+    )
+    assert set(got) == set(exact)
+    for s, n in exact.items():
+        assert got[s] == n if n <= 100 else abs(got[s] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_dwell_quantiles_are_near_rank(spark, request, which):
+    import math
+
+    from tests.oracle import duck
+
+    data_dir = request.getfixturevalue(which)
+    got = {r.station: r for r in mobility.approx_dwell_quantiles(spark, data_dir).collect()}
+    lists = {}
+    for station, dwell in duck(data_dir).execute("WITH " + mobility.STATION_EVENTS_SQL + " SELECT station, dwell FROM dw").fetchall():
+        lists.setdefault(station, []).append(dwell)
+    assert set(got) == set(lists)
+    for station, values in lists.items():
+        values.sort()
+        n = len(values)
+        r = got[station]
+        assert r.phones == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            target = max(1, math.ceil(q * n))
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
