@@ -3,7 +3,8 @@
 Each job starts a query that processes the input available now into a
 folder of per-batch results under a checkpoint, then returns the final
 totals. Started again with the same folders, a job resumes where it
-stopped.
+stopped. ``source`` names a folder whose Parquet files keep arriving;
+``max_files`` caps the files taken per micro-batch.
 """
 
 from __future__ import annotations
@@ -33,53 +34,78 @@ def _folders(spark: SparkSession, name: str, out_dir: str | None, checkpoint: st
 
 
 def stream_url_running_count(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, source: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    source: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Running requests per URL (field 6) over the streamed web log, all
     totals emitted after each batch."""
     out, ckpt = _folders(spark, "url_counts", out_dir, checkpoint)
-    lines = parquet_stream(spark, *_source(data_dir, "stream_log", source), schema=STREAM_LOG_SCHEMA)
+    lines = parquet_stream(spark, *_source(data_dir, "stream_log", source), schema=STREAM_LOG_SCHEMA, max_files=max_files)
     runner.run_available(counts.url_counts(lines.select("value")), out, ckpt, "complete")
     return runner.latest_complete(spark, out)
 
 
 def stream_batch_word_count(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, source: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    source: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Word counts per two-second interval of arrival time."""
     out, ckpt = _folders(spark, "interval_words", out_dir, checkpoint)
-    lines = parquet_stream(spark, *_source(data_dir, "stream_log", source), schema=STREAM_LOG_SCHEMA)
+    lines = parquet_stream(spark, *_source(data_dir, "stream_log", source), schema=STREAM_LOG_SCHEMA, max_files=max_files)
     runner.run_available(counts.interval_word_counts(lines), out, ckpt, "update")
     return runner.latest_updates(spark, out, ["batch_start", "word"])
 
 
 def stream_running_word_count(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, source: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    source: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Word totals since the start of the streamed documents."""
     out, ckpt = _folders(spark, "running_words", out_dir, checkpoint)
-    docs = parquet_stream(spark, *_source(data_dir, "documents", source), schema=DOCUMENTS_SCHEMA)
+    docs = parquet_stream(spark, *_source(data_dir, "documents", source), schema=DOCUMENTS_SCHEMA, max_files=max_files)
     runner.run_available(counts.text_word_counts(docs), out, ckpt, "complete")
     return runner.latest_complete(spark, out)
 
 
 def stream_region_hits(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, source: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    source: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Running requests per region over the streamed web log."""
     out, ckpt = _folders(spark, "region_hits", out_dir, checkpoint)
-    lines = parquet_stream(spark, *_source(data_dir, "stream_log", source), schema=STREAM_LOG_SCHEMA)
+    lines = parquet_stream(spark, *_source(data_dir, "stream_log", source), schema=STREAM_LOG_SCHEMA, max_files=max_files)
     runner.run_available(counts.region_counts(lines, ip_rules(spark, data_dir)), out, ckpt, "complete")
     return runner.latest_complete(spark, out)
 
 
 def stream_station_dwell(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, checkpoint: str | None = None, source: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    source: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Running dwell per (phone, station) over the streamed station log;
     each batch emits the totals it changed."""
     out, ckpt = _folders(spark, "station_dwell", out_dir, checkpoint)
-    log = parquet_stream(spark, *_source(data_dir, "bs_log", source), schema=BS_LOG_SCHEMA)
+    log = parquet_stream(spark, *_source(data_dir, "bs_log", source), schema=BS_LOG_SCHEMA, max_files=max_files)
     events, _rejected = split_station_events(log)
     runner.run_available(counts.station_dwell(events), out, ckpt, "update")
     return runner.latest_updates(spark, out, ["phone", "station"])
