@@ -109,3 +109,20 @@ def test_generation_is_seeded_per_prompt(spark):
     a = sorted(neural.generate(spark, state, turns.repartition(3), n_chars=12, samples=2).collect())
     b = sorted(neural.generate(spark, state, turns.coalesce(1), n_chars=12, samples=2).collect())
     assert a == b and len(a) == 6 and all(len(r.text) == 12 for r in a)
+
+
+def test_params_table_round_trip(spark):
+    import numpy as np
+
+    from tessera.operators import char_lstm
+    from tessera.plans import neural
+
+    state = char_lstm.init(hidden=6, seed=3)
+    back = neural.params_from_table(neural.params_table(spark, state))
+    assert set(back) == set(char_lstm.params(state))
+    assert all(np.array_equal(back[k], state[k]) for k in back)
+    # Conversation turns made up for the test.
+    turns = spark.createDataFrame([(7, 0, "Is it raining?")], "conv_id long, turn long, text string")
+    a = neural.generate(spark, back, turns, n_chars=10, samples=1).collect()
+    b = neural.generate(spark, state, turns, n_chars=10, samples=1).collect()
+    assert a == b
