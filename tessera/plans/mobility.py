@@ -129,10 +129,11 @@ def top_stations(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
 TOP_STATIONS_SQL = f"SELECT * FROM ({RANK_STATIONS_SQL}) WHERE rank <= 2"
 
 
-def phone_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+def phone_stays(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600) -> DataFrame:
     """Individual stays: each enter paired with the leave right after it at
-    the same station, over exact-deduplicated events."""
-    return paired_stays(station_events(spark, data_dir))
+    the same station, over exact-deduplicated events. ``bucket_seconds`` is
+    the time span of the windows one busy phone is split into."""
+    return paired_stays(station_events(spark, data_dir), bucket_seconds)
 
 
 PHONE_STAYS_SQL = """
