@@ -24,9 +24,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +38,12 @@ from tessera.session import materialize
 
 BUFFER = 2_000_000
 FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 2**64)
 LAST_ID = 2**63 - 1
 _RANDOM = np.random.default_rng(7).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
-#: Runs of one shard: bytes of each run and its place (document order, first window).
-Matcher = Callable[[list[bytes], np.ndarray], list[np.ndarray]]
+#: Gets the bytes of a shard's runs in the order of their places.
+Matcher = Callable[[list[bytes]], list[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -66,17 +70,22 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _powers(factor: int, n: int) -> np.ndarray:
-    p = np.full(n, factor % 2**64, np.uint64)
-    p[:1] = 1
+@lru_cache(2)
+def _table(factor: int, n: int) -> np.ndarray:
+    p = np.full(n, factor, np.uint64)
+    p[0] = 1
     return np.cumprod(p)
 
 
+def _powers(factor: int, n: int) -> np.ndarray:
+    return _table(factor, 1 << max(16, n.bit_length()))[:n]
+
+
 def _hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hashes of the slices of ``values``."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers(FACTOR, len(values)), out=sums[1:])
-    return _mixed((sums[ends] - sums[starts]) * _powers(pow(FACTOR, -1, 2**64), len(values) + 1)[starts])
+    return _mixed((sums[ends] - sums[starts]) * _powers(INVERSE, len(values) + 1)[starts])
 
 
 def runs(data: np.ndarray, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -105,97 +114,128 @@ def _bytes(value: pa.Scalar) -> np.ndarray:
     return np.frombuffer((value.as_py() or "").encode(), np.uint8)
 
 
+def _gathered(rows: Iterator[tuple[int, list[np.ndarray | list]]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``BUFFER`` bytes from the columns found in each text."""
+    parts, size = [], 0
+
+    def batch() -> pa.RecordBatch:
+        columns = [[x for c in column for x in c] if isinstance(column[0], list) else np.concatenate(column) for column in zip(*parts)]
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    for n_bytes, columns in rows:
+        parts.append(columns)
+        size += n_bytes
+        if size > BUFFER:
+            yield batch()
+            parts, size = [], 0
+    if parts:
+        yield batch()
+
+
 def _anchors(docs: DataFrame, units: Units) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """key, anchor and how often it occurs in the text."""
+    schema = pa.schema([("key", pa.int64()), ("anchor", pa.int64()), ("n", pa.int64())])
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for b in batches:
-            keys, anchors, size = [], [], 0
             for key, text in zip(b.column("key").to_pylist(), b.column("text")):
-                anchors.append(runs(_bytes(text), units)[2])
-                keys.append(np.full(len(anchors[-1]), key))
-                size += len(keys[-1])
-                if size > BUFFER:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(anchors))], ["key", "anchor"])
-                    keys, anchors, size = [], [], 0
-            if size:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(anchors))], ["key", "anchor"])
+                anchors, n = np.unique(runs(_bytes(text), units)[2], return_counts=True)
+                yield 24 * len(n), [np.full(len(n), key), anchors, n]
 
-    return docs.select("key", "text").mapInArrow(run, "key long, anchor long")
+    return docs.select("key", "text").mapInArrow(lambda batches: _gathered(found(batches), schema), "key long, anchor long, n long")
 
 
 def _cut(marked: DataFrame, units: Units) -> DataFrame:
-    """The runs with marked anchors: key, place, start, n, anchor and bytes."""
-    names = ["key", "doc", "start", "n", "anchor", "run"]
+    """The runs with marked anchors: key, document order, start, n, anchor and bytes."""
+    schema = pa.schema([(c, pa.int64()) for c in ("key", "doc", "start", "n", "anchor")] + [("run", pa.binary())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for b in batches:
-            for key, doc, marks, text in zip(b.column("key"), b.column("doc"), b.column("anchors"), b.column("text")):
+            for key, doc, marks, text in zip(b.column("key").to_pylist(), b.column("doc").to_pylist(), b.column("anchors"), b.column("text")):
                 data = _bytes(text)
                 first, n, anchor, starts, ends = runs(data, units)
                 hit = np.isin(anchor, marks.values.to_numpy())
                 first, n, anchor, raw = first[hit], n[hit], anchor[hit], data.tobytes()
-                slices = [raw[a:z] for a, z in zip(starts[first], ends[first + n + units.window - 2])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(n), key.as_py())), pa.array(np.full(len(n), doc.as_py())), pa.array(first), pa.array(n), pa.array(anchor), pa.array(slices, pa.binary())], names
-                )
+                slices = [raw[a:z] for a, z in zip(starts[first].tolist(), ends[first + n + units.window - 2].tolist())]
+                yield sum(map(len, slices)) + 40 * len(n), [np.full(len(n), key), np.full(len(n), doc), first, n, anchor, slices]
 
-    return marked.mapInArrow(run, "key long, doc long, start long, n long, anchor long, run binary")
+    return marked.mapInArrow(lambda batches: _gathered(found(batches), schema), "key long, doc long, start long, n long, anchor long, run binary")
 
 
 def _matched(merged: DataFrame, units: Units, matcher: Matcher) -> DataFrame:
     """For each merged run the repeated stretches of windows, from its own start."""
     spans = pa.list_(pa.struct([("from", pa.int64()), ("n", pa.int64())]))
 
-    def judged(rows: list[dict]) -> pa.RecordBatch:
-        rows.sort(key=lambda r: (r["doc"], r["start"]))
-        masks = matcher([r["run"] for r in rows], np.array([(r["doc"], r["start"]) for r in rows]))
+    def judged(rows: list[tuple], alone: list[tuple]) -> pa.RecordBatch:
+        rows.sort(key=lambda r: r[2:4])
         out = []
-        for mask in masks:
+        for mask in matcher([r[4] for r in rows]) if rows else []:
             edges = np.flatnonzero(np.diff(np.r_[False, mask, False].astype(np.int8)))
             out.append([{"from": a, "n": z - a} for a, z in zip(edges[::2].tolist(), edges[1::2].tolist())])
-        return pa.RecordBatch.from_arrays([pa.array([r["id"] for r in rows]), pa.array([r["doc"] for r in rows]), pa.array([r["start"] for r in rows]), pa.array(out, spans)], ["id", "first_doc", "first_start", "spans"])
+        ids, _, docs, starts, _ = zip(*rows, *alone)
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(docs), pa.array(starts), pa.array(out + [[]] * len(alone), spans)], ["id", "first_doc", "first_start", "spans"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size, last = [], 0, None
-        for b in batches:
-            for r in b.to_pylist():
-                if size > units.shard and r["anchor"] != last:
-                    yield judged(rows)
-                    rows, size = [], 0
-                rows.append(r)
-                size += len(r["run"])
-                last = r["anchor"]
-        if rows:
-            yield judged(rows)
+        shard, alone, size = [], [], 0
+        stream = (r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("id", "anchor", "doc", "start", "run"))))
+        for _, group in groupby(stream, key=lambda r: r[1]):
+            group = list(group)
+            # The windows of a single run all differ: there is nothing to match.
+            (shard if len(group) > 1 else alone).extend(group)
+            size += sum(len(r[4]) for r in group) if len(group) > 1 else 40
+            if size > units.shard:
+                yield judged(shard, alone)
+                shard, alone, size = [], [], 0
+        if shard or alone:
+            yield judged(shard, alone)
 
     return merged.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "id long, first_doc long, first_start long, spans array<struct<from:long,n:long>>")
 
 
-def _digest(docs: DataFrame, units: Units, with_text: bool) -> DataFrame:
-    """What is left of each text after removing ``spans`` of windows."""
+RESULT = "doc_id long, n_units long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+
+
+def _rest(data: np.ndarray, spans: list[dict], units: Units, with_text: bool) -> tuple:
+    """What is left of one text after removing ``spans`` of windows."""
+    starts, ends = units.bounds(data)
+    change = np.zeros(len(starts) + 1, np.int64)
+    for s in spans:
+        change[s["start"]] += 1
+        change[s["start"] + s["n"] + units.window - 1] -= 1
+    gone = np.cumsum(change[:-1]) > 0
+    raw = data.tobytes()
+    if not units.words:
+        kept = data[~gone].tobytes() if spans else raw
+    elif spans:
+        kept = b" ".join([raw[a:z] for a, z in zip(starts[~gone].tolist(), ends[~gone].tolist())])
+    else:
+        kept = b" ".join(raw.split())
+    n_spans = int((np.diff(np.r_[False, gone].astype(np.int8)) == 1).sum())
+    return len(starts), int(gone.sum()), n_spans, hashlib.sha256(kept).hexdigest(), kept if with_text else None
+
+
+def _digest(docs: DataFrame, units: Units, with_text: bool, hold: bool = False) -> DataFrame:
+    """The result of every row, without its ``spans`` of windows.
+
+    With ``hold``, rows that have ``anchors`` are handed on as they are, to be judged later.
+    """
+    schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "n_units", "n_removed", "n_spans")] + [("kept_sha256", pa.string()), ("kept", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            out = []
-            for doc_id, text, spans in zip(b.column("doc_id"), b.column("text"), b.column("spans")):
-                data = _bytes(text)
-                starts, ends = units.bounds(data)
-                change = np.zeros(len(starts) + 1, np.int64)
-                for s in spans.as_py() or []:
-                    change[s["start"]] += 1
-                    change[s["start"] + s["n"] + units.window - 1] -= 1
-                gone = np.cumsum(change[:-1]) > 0
-                raw = data.tobytes()
-                if units.words:
-                    kept = b" ".join([raw[a:z] for a, z in zip(starts[~gone].tolist(), ends[~gone].tolist())]) if gone.any() else b" ".join(raw.split())
-                else:
-                    kept = data[~gone].tobytes()
-                n_spans = int((np.diff(np.r_[False, gone].astype(np.int8)) == 1).sum())
-                out.append((doc_id.as_py(), len(starts), int(gone.sum()), n_spans, hashlib.sha256(kept).hexdigest(), kept if with_text else None))
-            columns = list(zip(*out)) if out else [()] * 6
-            kinds = [pa.int64()] * 4 + [pa.string(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "n_units", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-    return docs.select("doc_id", "text", "spans").mapInArrow(run, "doc_id long, n_units long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+            marks = b.column("anchors").is_valid().to_pylist() if hold else [False] * b.num_rows
+            out = [
+                (doc_id, *([None] * 5 if held else _rest(_bytes(text), spans.as_py() or [], units, with_text)))
+                for doc_id, text, spans, held in zip(b.column("doc_id").to_pylist(), b.column("text"), b.column("spans"), marks)
+            ]
+            columns = [pa.array(c, f.type) for c, f in zip(zip(*out) if out else [()] * 6, schema)]
+            names = schema.names
+            if hold:
+                text = pc.if_else(pa.array(marks, pa.bool_()), b.column("text"), None)
+                columns, names = [*columns, b.column("key"), text, b.column("anchors")], [*names, "key", "text", "anchors"]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return docs.mapInArrow(run, RESULT + ", key long, text string, anchors array<long>" * hold)
 
 
 def remove_repeats(docs: DataFrame, units: Units, matcher: Matcher, with_text: bool = True) -> DataFrame:
@@ -204,10 +244,12 @@ def remove_repeats(docs: DataFrame, units: Units, matcher: Matcher, with_text: b
     doc_id = F.col("doc_id").cast("long")
     rows = docs.select(doc_id.alias("doc_id"), "text", row_key(doc_id, F.col("text")).alias("key"))
     found = _anchors(rows, units)
-    often = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    often = found.groupBy("anchor").agg(F.sum("n").alias("times")).where("times > 1").select("anchor")
     marks = found.join(often, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
-    joined = materialize(rows.join(marks, "key", "left"), spark, "marked-texts")
-    marked = joined.where(F.col("anchors").isNotNull()).select("key", F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), "anchors", "text")
+    joined = rows.join(marks, "key", "left").withColumn("spans", F.lit(None).cast("array<struct<start:long,n:long>>"))
+    first = materialize(_digest(joined, units, with_text, hold=True), spark, "marked-texts")
+    held = first.where(F.col("anchors").isNotNull())
+    marked = held.select("key", F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), "anchors", "text")
     cut = _cut(marked, units).withColumn("id", F.xxhash64("anchor", "run"))
     # Document and start in one number, whose minimum needs no sorting.
     place = F.col("doc").cast("decimal(20,0)") * F.lit(2**32).cast("decimal(11,0)") + F.col("start")
@@ -222,4 +264,5 @@ def remove_repeats(docs: DataFrame, units: Units, matcher: Matcher, with_text: b
         .select("key", F.explode(F.when(earliest, shifted).otherwise(F.array(F.struct("start", "n")))).alias("span"))
         .groupBy("key").agg(F.collect_list("span").alias("spans"))
     )
-    return _digest(joined.join(spans, "key", "left"), units, with_text)
+    judged_later = _digest(held.select("doc_id", "key", "text").join(spans, "key", "left").select("doc_id", "text", "spans"), units, with_text)
+    return first.where(F.col("anchors").isNull()).select(judged_later.columns).union(judged_later)

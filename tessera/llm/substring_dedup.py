@@ -91,7 +91,7 @@ class SuffixAutomaton:
         return out
 
 
-def match_words(runs: list[bytes], places: np.ndarray) -> list[np.ndarray]:
+def match_words(runs: list[bytes]) -> list[np.ndarray]:
     """Masks of repeated windows; ``runs`` come in the order of their places."""
     texts = [run.split() for run in runs]
     # Places in reading order: runs follow each other as they were sorted.

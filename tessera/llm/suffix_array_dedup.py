@@ -76,7 +76,7 @@ def short_prefixes(before: np.ndarray, least: int) -> np.ndarray:
     return known[:n]
 
 
-def match_bytes(runs: list[bytes], places: np.ndarray) -> list[np.ndarray]:
+def match_bytes(runs: list[bytes]) -> list[np.ndarray]:
     """Masks of repeated windows; ``runs`` come in the order of their places."""
     data = np.frombuffer(b"".join(run + bytes([END]) for run in runs), np.uint8)
     order = sorted_suffixes(data, BYTES.window)
