@@ -14,6 +14,8 @@ looked at.
 from __future__ import annotations
 
 import os
+import sys
+import types
 import zlib
 from collections.abc import Iterator
 
@@ -39,8 +41,9 @@ SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 class WordEncoder:
     """Token ids of whole texts, as little-endian 32-bit numbers.
 
-    The vocabulary never joins characters across white space, so each word is
-    encoded once and remembered.
+    The vocabulary ignores case and never joins characters across white space,
+    so each word is encoded once and remembered. A comma or full stop after a
+    letter is a token of its own.
     """
 
     def __init__(self, path: str) -> None:
@@ -48,35 +51,51 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known = {"": b""}
+        self.known: dict[str, bytes] = {}  # as they stand in texts
+        self.bare: dict[str, bytes] = {}  # without a mark at the end
+        self.marks = {m: b"".join(self.encoded([m])) for m in ",."}
+
+    @staticmethod
+    def shared(path: str) -> WordEncoder:
+        """One encoder for all tasks of a worker process; functions sent to it get new globals each time."""
+        held = sys.modules.setdefault("tessera_word_encoders", types.ModuleType("tessera_word_encoders"))
+        if path not in vars(held):
+            setattr(held, path, WordEncoder(path))
+        return getattr(held, path)
+
+    def encoded(self, words: list[str]) -> list[bytes]:
         coded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(coded.ids, "<u4")
+        raw = np.array(coded.ids, "<u4").tobytes()
         starts = np.array([a for a, _ in coded.offsets], np.int64)
-        ends = np.cumsum([len(w) + 1 for w in words])
-        cuts = [0, *np.searchsorted(starts, ends).tolist()]
-        raw = ids.tobytes()
-        self.known.update({w: raw[4 * a : 4 * b] for w, a, b in zip(words, cuts, cuts[1:])})
+        cuts = [0, *np.searchsorted(starts, np.cumsum([len(w) + 1 for w in words])).tolist()]
+        return [raw[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:])]
+
+    def learn(self, words: list[str]) -> None:
+        split = {w: (w[:-1], w[-1]) if w[-1:] in self.marks and w[-2:-1].isalpha() else (w, "") for w in words}
+        if len(self.known) + len(split) > REMEMBERED:
+            self.known.clear()
+        if len(self.bare) + len(split) > REMEMBERED:
+            self.bare.clear()
+        new = list(dict.fromkeys(w for w, _ in split.values() if w not in self.bare))
+        self.bare.update(zip(new, self.encoded(new)))
+        self.known.update({w: self.bare[bare] + self.marks.get(mark, b"") for w, (bare, mark) in split.items()})
 
     def __call__(self, text: str) -> bytes:
+        # Sigma has two small forms, which the vocabulary doesn't tell apart as Python does.
+        words = (text if "\u03a3" in text else text.lower()).replace("\n", " ").split(" ")
         out = []
-        words = text.replace("\n", " ").split(" ")
         for i in range(0, len(words), REMEMBERED // 4):
             part = words[i : i + REMEMBERED // 4]
             found = list(map(self.known.get, part))
             if None in found:
-                self.learn(list(dict.fromkeys(w for w, ids in zip(part, found) if ids is None)))
-                found = [self.known[w] if w in self.known else self.one(w) for w in part]
+                missing = {w for w, ids in zip(part, found) if ids is None}
+                if len(self.known) + len(missing) > REMEMBERED:
+                    missing = set(part)  # as all others are forgotten
+                self.learn(list(missing))
+                found = list(map(self.known.get, part))
             out += found
         return b"".join(out)
 
-    def one(self, word: str) -> bytes:
-        self.learn([word])
-        return self.known[word]
-
 
 class Packer:
     """Open windows of one task; ``closed`` collects finished pieces."""
@@ -119,7 +138,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, window
     spark = docs.sparkSession
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer)
+        encode = WordEncoder.shared(tokenizer)
         packer = Packer(length, windows, TaskContext.get().partitionId() << 32)
         for b in batches:
             for doc_id, text in zip(b.column("doc_id"), b.column("text")):
