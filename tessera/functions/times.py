@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 def packed_timestamp(packed: Column) -> Column:
     """A ``yyyyMMddHHmmss`` number as a wall-clock timestamp without zone.
 
-    Impossible dates (month 13, 30 February, ...) give NULL.
+    Impossible times (month 13, 30 February, second 60, ...) give NULL.
     """
     p = packed.cast("bigint")
-    return F.try_make_timestamp_ntz(
+    # A second of 60 would otherwise be the next minute's first.
+    return F.when(p % 100 < 60, F.try_make_timestamp_ntz(
         (p / F.lit(10**10)).cast("int"),
         ((p / F.lit(10**8)).cast("bigint") % 100).cast("int"),
         ((p / F.lit(10**6)).cast("bigint") % 100).cast("int"),
         ((p / F.lit(10**4)).cast("bigint") % 100).cast("int"),
         ((p / F.lit(100)).cast("bigint") % 100).cast("int"),
         (p % 100).cast("decimal(8,6)"),
-    )
+    ))
 
 
 def wall_micros(ts: Column) -> Column:
@@ -75,7 +76,7 @@ def packed_text_timestamp(text: Column, millis: bool = False) -> Column:
     ts = F.try_make_timestamp_ntz(
         part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), secs.cast("decimal(8,6)")
     )
-    return F.when(digits, ts)
+    return F.when(digits & (part(13, 2) < 60), ts)
 
 
 def from_wall_micros(micros: Column) -> Column:

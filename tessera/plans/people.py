@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import run_dir
-from tessera.sources.json_records import PERSON_JSON_SCHEMA, digits_int, json_records
+from tessera.sources.json_records import PERSON_JSON_SCHEMA, json_records
 from tessera.sources.tables import read_lines
 
 TYPED_PERSON_SCHEMA = (
@@ -25,7 +25,7 @@ people AS (
   SELECT CAST(value->>'$.id' AS BIGINT) AS id,
          value->>'$.name' AS name,
          value->>'$.age' AS age_text,
-         CASE WHEN regexp_full_match(value->>'$.age', '[0-9]+') THEN TRY_CAST(value->>'$.age' AS INTEGER) END AS age,
+         CASE WHEN regexp_full_match(value->>'$.age', CASE WHEN json_type(value, '$.age') = 'VARCHAR' THEN '[0-9]+' ELSE '-?[0-9]+' END) THEN TRY_CAST(value->>'$.age' AS INTEGER) END AS age,
          value->>'$.favorite_color' AS favorite_color,
          CAST(value->'$.favorite_numbers' AS INTEGER[]) AS favorite_numbers,
          value->>'$.address.city' AS city
@@ -35,9 +35,9 @@ people AS (
 
 def person_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(records, rejected)``: valid person objects with ``age`` as an
-    integer (``age_text`` keeps the raw text), and the invalid lines."""
-    records, rejected = json_records(read_lines(spark, data_dir, "people_json"), PERSON_JSON_SCHEMA)
-    records = records.withColumnRenamed("age", "age_text").withColumn("age", digits_int(F.col("age_text")))
+    integer, and the invalid lines."""
+    records, rejected = json_records(read_lines(spark, data_dir, "people_json"), PERSON_JSON_SCHEMA, integers=("age",))
+    records = records.withColumn("age", F.col("age").try_cast("int"))
     return records, rejected
 
 

@@ -10,6 +10,7 @@ stopped. ``source`` names a folder whose Parquet files keep arriving;
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators.dwell import split_station_events
 from tessera.plans.geoip import RULES_SQL, ip_num_sql, ip_rules
@@ -57,11 +58,21 @@ def stream_batch_word_count(
     source: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Word counts per two-second interval of arrival time."""
+    """Word counts per two-second interval of arrival time. The input ends
+    here, so all its intervals are closed; ``closed_intervals`` reads those of
+    a stream that goes on."""
     out, ckpt = _folders(spark, "interval_words", out_dir, checkpoint)
     lines = parquet_stream(spark, *_source(data_dir, "stream_log", source), schema=STREAM_LOG_SCHEMA, max_files=max_files)
-    runner.run_available(counts.interval_word_counts(lines), out, ckpt, "update")
-    return runner.latest_updates(spark, out, ["batch_start", "word"])
+    runner.run_available(lines, out, ckpt, "append", per_batch=counts.interval_word_counts)
+    return runner.summed_batches(spark, out, ["batch_start", "word"], "n")
+
+
+def closed_intervals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Word counts of the intervals that a later arrival has closed. Rows that
+    arrive later still are added when the counts are read again."""
+    totals = runner.summed_batches(spark, out_dir, ["batch_start", "word"], "n")
+    newest = runner.batches(spark, out_dir).agg(F.max("batch_start").alias("_newest"))
+    return totals.join(F.broadcast(newest), F.col("batch_start") < F.col("_newest")).drop("_newest")
 
 
 def stream_running_word_count(

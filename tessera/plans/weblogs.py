@@ -17,7 +17,7 @@ from tessera.functions.text import fields
 from tessera.functions.urls import url_host
 from tessera.operators.ranking import top_within
 from tessera.operators.sketches import heavy_hitters
-from tessera.session import run_dir
+from tessera.session import materialize, run_dir
 from tessera.sources.logs import click_records, click_urls
 from tessera.sources.tables import read_lines
 
@@ -132,7 +132,7 @@ def export_per_host(top: DataFrame, path: str) -> None:
 
 def per_host_url_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 2) -> DataFrame:
     """Each host's ``k`` most clicked URLs, written to that host's folder."""
-    top = top_urls_per_host(spark, data_dir, k)
+    top = materialize(top_urls_per_host(spark, data_dir, k), spark, "top_urls")  # written and returned
     export_per_host(top, out_dir or run_dir(spark, "per_host_url_export"))
     return top
 

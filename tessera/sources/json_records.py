@@ -1,7 +1,7 @@
 """JSON-lines person records, from a text column or from files.
 
 ``age`` arrives as a JSON integer or, rarely, as a quoted number; it is read
-as text first and becomes an integer only when the text is all ASCII digits.
+as text first and then kept as an integer.
 """
 
 from __future__ import annotations
@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-CORRUPT = "_corrupt_record"
-
 PERSON_JSON_SCHEMA = (
     "id bigint, name string, age string, favorite_color string, favorite_numbers array<bigint>, "
     "address struct<city:string,zip:string>, note string"
@@ -24,48 +22,34 @@ SCANNED_PERSON_SCHEMA = (
 )
 
 
-def json_records(lines: DataFrame, schema: str, col: str = "value") -> tuple[DataFrame, DataFrame]:
-    """Parse a column of JSON-object lines by ``schema``: ``(records, rejected)``.
+def is_object(text: Column) -> Column:
+    """True for text that is one JSON object."""
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
 
-    Lines that are not valid JSON objects land in ``rejected`` (one column,
-    ``value``); the record columns are those of ``schema``.
-    """
-    with_corrupt = f"{schema}, {CORRUPT} string"
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    parsed = lines.select(F.col(col).alias("value"), F.from_json(F.col(col), with_corrupt, opts).alias("r"))
-    bad = parsed["r"].isNull() | parsed[f"r.{CORRUPT}"].isNotNull()
-    names = [f.name for f in StructType.fromDDL(schema).fields]
-    records = parsed.where(~bad).select(*[F.col(f"r.{n}").alias(n) for n in names])
-    return records, parsed.where(bad).select("value")
 
+def json_records(lines: DataFrame, schema: str, col: str = "value", integers: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Parse a column of JSON-object lines by ``schema``: ``(records, rejected)``.
 
-def json_scan(spark: SparkSession, path: str, conform: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Read JSON-lines files, inferring a schema that covers every field
-    seen: ``(records, rejected)``. With ``conform``, the records are cast to
-    that DDL schema and fields never seen come back as NULL columns."""
-    raw = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).json(path)
-    if CORRUPT in raw.columns:
-        raw = raw.cache()
-        bad = F.col(CORRUPT).isNotNull()
-        rejected = raw.where(bad).select(F.col(CORRUPT).alias("value"))
-        records = raw.where(~bad).drop(CORRUPT)
-    else:
-        rejected = spark.createDataFrame([], "value string")
-        records = raw
-    if conform is not None:
-        records = conform_to(records, conform)
-    return records, rejected
+    Lines that are not JSON objects land in ``rejected`` (one column,
+    ``value``). A field that is missing or not of its declared type is NULL,
+    and its record stays. Text fields named in ``integers`` keep only JSON
+    integers and quoted digits.
+    """
+    text = F.col(col)
+    parsed = lines.select(text.alias("value"), is_object(text).alias("good"), F.from_json(text, schema, {"mode": "PERMISSIVE"}).alias("r"))
 
+    def field(name: str) -> Column:
+        if name not in integers:
+            return F.col(f"r.{name}")
+        found = F.try_variant_get(F.try_parse_json("value"), f"$.{name}", "variant")
+        whole = (F.schema_of_variant(found) == "BIGINT") | F.col(f"r.{name}").rlike(r"^[0-9]+\z")
+        return F.when(whole, F.col(f"r.{name}"))
 
-def conform_to(df: DataFrame, schema: str) -> DataFrame:
-    """Select ``schema``'s columns from ``df`` with casts; absent columns are NULL."""
-    out = []
-    for field in StructType.fromDDL(schema).fields:
-        src = F.col(field.name) if field.name in df.columns else F.lit(None)
-        out.append(src.cast(field.dataType).alias(field.name))
-    return df.select(*out)
+    names = [f.name for f in StructType.fromDDL(schema).fields]
+    records = parsed.where("good").select(*[field(n).alias(n) for n in names])
+    return records, parsed.where("not good").select("value")
 
 
-def digits_int(text: Column) -> Column:
-    """The integer of a text of only ASCII digits; NULL for anything else."""
-    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
+def json_scan(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame]:
+    """``json_records`` of JSON-lines files."""
+    return json_records(spark.read.text(path), schema)

@@ -32,14 +32,15 @@ def text_word_counts(docs: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def interval_word_counts(lines: DataFrame, seconds: int = 2, time_col: str = "arrived", late: str = "10 minutes") -> DataFrame:
+def interval_word_counts(lines: DataFrame, seconds: int = 2, time_col: str = "arrived") -> DataFrame:
     """Word counts per fixed ``seconds``-long interval of arrival time, with
-    no carry-over between intervals. State of an interval is dropped once
-    arrivals are ``late`` past it."""
+    no carry-over between intervals. Meant for one micro-batch at a time:
+    the counts of an interval add up over the batches it arrived in, so rows
+    count however late they come, and no state is kept."""
     # The wall-clock reading taken as UTC: intervals then align to the epoch
     # whatever the session time zone, with no daylight-saving gaps.
     instant = F.timestamp_micros(epoch_micros(F.col(time_col)))
-    words = lines.select(instant.alias("_t"), F.explode(java_split(F.col("value"), " ")).alias("word")).withWatermark("_t", late)
+    words = lines.select(instant.alias("_t"), F.explode(java_split(F.col("value"), " ")).alias("word"))
     counts = words.groupBy(F.window("_t", f"{seconds} seconds"), "word").agg(F.count(F.lit(1)).alias("n"))
     start = from_wall_micros(F.unix_micros(F.col("window.start")))
     return counts.select(start.alias("batch_start"), "word", "n")

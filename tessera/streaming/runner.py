@@ -8,7 +8,7 @@ started again on the same folders resumes without loss or double counting.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,13 +22,16 @@ def start(
     mode: str = "complete",
     available_now: bool = True,
     interval: str | None = None,
+    per_batch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` with output ``mode``; ``available_now`` processes what
-    is there and stops, otherwise batches run every ``interval``."""
+    is there and stops, otherwise batches run every ``interval``. Each batch
+    is written as ``per_batch`` makes it, if given."""
     base = out_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+        rows = per_batch(batch) if per_batch else batch
+        rows.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if available_now:
@@ -38,9 +41,15 @@ def start(
     return writer.start()
 
 
-def run_available(stream: DataFrame, out_dir: str, checkpoint: str, mode: str = "complete") -> None:
+def run_available(
+    stream: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    mode: str = "complete",
+    per_batch: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
     """Process all data available now, then stop."""
-    q = start(stream, out_dir, checkpoint, mode)
+    q = start(stream, out_dir, checkpoint, mode, per_batch=per_batch)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -63,3 +72,8 @@ def latest_updates(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> Da
     b = batches(spark, out_dir)
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return b.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
+
+
+def summed_batches(spark: SparkSession, out_dir: str, keys: Sequence[str], count: str) -> DataFrame:
+    """Totals of partial counts that each batch wrote for itself."""
+    return batches(spark, out_dir).groupBy(*keys).agg(F.sum(count).alias(count))

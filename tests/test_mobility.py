@@ -37,30 +37,15 @@ def _log(spark, rows):
     return spark.createDataFrame(rows, "phone string, time bigint, station string, flag string")
 
 
-def test_recorded_dwell_values(spark):
-    # Two phones over three stations on one day, each stay an enter and a leave.
-    stays = {
-        ("u1", "A"): [("082400", "170000")],
-        ("u1", "B"): [("075100", "081300"), ("175000", "220000")],
-        ("u1", "C"): [("081200", "081900"), ("171000", "171600")],
-        ("u2", "A"): [("082500", "180000")],
-        ("u2", "B"): [("075000", "081000"), ("182000", "230000")],
-        ("u2", "C"): [("081100", "082000"), ("180500", "181500")],
-    }
-    rows = []
-    for (phone, station), pairs in stays.items():
-        for a, b in pairs:
-            rows.append((phone, int("20160327" + a), station, "1"))
-            rows.append((phone, int("20160327" + b), station, "0"))
+def test_dwell_values(spark):
+    # Stays made up for the test, each an enter and a leave: a second visit, an
+    # hour's change and a stay of one second.
+    stays = [("p", "N", "060000", "061530"), ("p", "N", "120000", "130000"), ("p", "S", "235958", "235959"), ("q", "S", "095950", "100010")]
+    rows = [(phone, int("20160305" + t), station, flag) for phone, station, a, b in stays for t, flag in ((a, "1"), (b, "0"))]
     events, rejected = split_station_events(_log(spark, rows))
     assert rejected.count() == 0
     got = {(r.phone, r.station): (r.dwell_packed, r.dwell_seconds) for r in dwell_totals(events, packed=True).collect()}
-    assert got[("u1", "A")] == (87600, 30960)
-    assert got[("u1", "B")] == (51200, 16320)
-    assert got[("u1", "C")] == (1300, 780)
-    assert got[("u2", "A")] == (97500, 34500)
-    assert got[("u2", "B")] == (54000, 18000)
-    assert got[("u2", "C")] == (1900, 1140)
+    assert got == {("p", "N"): (1530 + 10000, 930 + 3600), ("p", "S"): (1, 1), ("q", "S"): (4060, 20)}
 
 
 def test_unpaired_and_null_rows(spark):

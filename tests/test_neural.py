@@ -126,3 +126,14 @@ def test_params_table_round_trip(spark):
     a = neural.generate(spark, back, turns, n_chars=10, samples=1).collect()
     b = neural.generate(spark, state, turns, n_chars=10, samples=1).collect()
     assert a == b
+
+
+def test_every_worker_gets_its_own_task(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.averaging import shard
+
+    rows = spark.range(400).withColumnRenamed("id", "row")
+    stored, _ = shard(spark, rows, "row", 8, 10)
+    tasks = stored.repartition(8, "_pkey").select("_worker", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == 8 and len({r.task for r in tasks}) == 8

@@ -35,32 +35,57 @@ def test_against_sql(spark, request, which, name, job, sql):
     assert assert_same(job(spark, data_dir), sql, data_dir) > 0
 
 
-def test_json_scan_infers_and_rejects(spark, scratch):
+def test_json_scan_rejects(spark, scratch):
     # Person lines made up for the test: reordered fields, a quoted age, a truncated line.
     lines = [
-        {"id": 1, "name": "Michael"},
-        {"name": "Andy", "age": 30, "id": 2, "favorite_numbers": [3, 4]},
-        {"id": 3, "name": " Justin ", "age": "19", "address": {"city": "X", "zip": "9"}},
+        {"id": 1, "name": "Oda"},
+        {"name": "Bren", "age": 44, "id": 2, "favorite_numbers": [8, 5]},
+        {"id": 3, "name": " Tamsin ", "age": "61", "address": {"city": "X", "zip": "9"}},
     ]
     text = [json.dumps(x) for x in lines] + ['{"id": 4, "name": "Trunc']
     path = f"{scratch}/people"
     spark.createDataFrame([(t,) for t in text], "value string").coalesce(1).write.text(path)
-    records, rejected = json_scan(spark, path, conform=SCANNED_PERSON_SCHEMA)
+    records, rejected = json_scan(spark, path, SCANNED_PERSON_SCHEMA)
     got = {r.id: r for r in records.collect()}
     assert set(got) == {1, 2, 3} and rejected.count() == 1
-    assert got[1].age is None and got[2].age == "30" and got[3].age == "19"
-    assert got[3].name == " Justin " and got[3].address.city == "X" and got[2].favorite_numbers == [3, 4]
+    assert got[1].age is None and got[2].age == "44" and got[3].age == "61"
+    assert got[3].name == " Tamsin " and got[3].address.city == "X" and got[2].favorite_numbers == [8, 5]
     assert records.columns == ["address", "age", "favorite_color", "favorite_numbers", "id", "name", "note"]
 
 
 def test_age_rules(spark):
-    from tessera.sources.json_records import PERSON_JSON_SCHEMA, digits_int, json_records
+    from tessera.sources.json_records import PERSON_JSON_SCHEMA, json_records
 
-    lines = ['{"id":1,"age":7}', '{"id":2,"age":"07"}', '{"id":3,"age":"7 "}', '{"id":4,"age":null}', '{"id":5,"age":7.5}', '{"id":6}']
+    lines = [
+        '{"id":1,"age":7}', '{"id":2,"age":"07"}', '{"id":3,"age":"7 "}', '{"id":4,"age":null}',
+        '{"id":5,"age":7.5}', '{"id":6}', '{"id":7,"age":-3}', '{"id":8,"age":"-3"}',
+    ]
     df = spark.createDataFrame([(x,) for x in lines], "value string")
-    recs, bad = json_records(df, PERSON_JSON_SCHEMA)
-    got = {r.id: r.a for r in recs.select("id", digits_int(F.col("age")).alias("a")).collect()}
-    assert got == {1: 7, 2: 7, 3: None, 4: None, 5: None, 6: None} and bad.count() == 0
+    recs, bad = json_records(df, PERSON_JSON_SCHEMA, integers=("age",))
+    got = {r.id: r.age for r in recs.select("id", F.col("age").try_cast("int").alias("age")).collect()}
+    assert got == {1: 7, 2: 7, 3: None, 4: None, 5: None, 6: None, 7: -3, 8: None} and bad.count() == 0
+
+
+def test_only_objects_are_records(spark, scratch):
+    """Fields of another type become NULL in every job; arrays and text are rejected."""
+    from tessera.plans import people
+
+    # Lines made up for the test.
+    good = ['{"id":3,"name":"c","age":15,"favorite_numbers":[1.5]}', '{"id":6,"age":15,"address":"str"}', '{"id":7,"name":"d","age":-3}']
+    bad = ['[{"id":8},{"id":9}]', '"text"', "7", '{"id":10', ""]
+    spark.createDataFrame([(x,) for x in good + bad], "value string").write.parquet(f"{scratch}/people_json.parquet")
+    records, rejected = people.person_records(spark, scratch)
+    got = {r.id: r for r in records.collect()}
+    assert set(got) == {3, 6, 7} and got[3].name == "c" and got[6].address is None and got[7].age == -3
+    assert sorted(r.value for r in rejected.collect()) == sorted(bad)
+    for job in (people.people_typed_scan, people.nested_ingest, people.people_by_age, people.teen_names,
+                people.people_as_maps, people.people_age_next_year, people.people_older_than):
+        job(spark, scratch).collect()
+    assert people.people_typed_scan(spark, scratch).count() == 3
+    path = f"{scratch}/lines"
+    spark.createDataFrame([(x,) for x in good + bad], "value string").write.text(path)
+    records, _ = json_scan(spark, path, SCANNED_PERSON_SCHEMA)
+    assert records.count() == 3
 
 
 def test_upsert_rules(spark):
@@ -142,7 +167,7 @@ def test_delimited_scan_error_modes(spark):
     from tessera.sources.delimited import UnreadableLine, delimited_scan
 
     # Person lines made up for the test: "id name age", one short and one non-numeric.
-    lines = spark.createDataFrame([("1 Michael 29",), ("2 Andy 30 extra",), ("3 Justin",), ("x Bad 5",), ("4  Doubled 19",)], "value string")
+    lines = spark.createDataFrame([("1 Oda 52",), ("2 Bren 44 extra",), ("3 Tamsin",), ("x Bad 5",), ("4  Doubled 61",)], "value string")
     fields = [(0, "id", "bigint"), (1, "name", "string"), (2, "age", "int")]
     with pytest.raises(UnreadableLine):
         delimited_scan(lines, " ", fields)
@@ -150,6 +175,6 @@ def test_delimited_scan_error_modes(spark):
     assert len(kept) == 5 and kept[2].age is None and kept[3].id is None
     dropped = sorted(r.id for r in delimited_scan(lines, " ", fields, on_error="drop").collect())
     assert dropped == [1, 2]
-    comma = spark.createDataFrame([("Michael, 29",), ("Andy, 30",)], "value string")
+    comma = spark.createDataFrame([("Oda, 52",), ("Bren, 44",)], "value string")
     got = delimited_scan(comma, ",", [(0, "name", "string"), (1, "age", "int")]).collect()
-    assert [(r.name, r.age) for r in got] == [("Michael", 29), ("Andy", 30)]
+    assert [(r.name, r.age) for r in got] == [("Oda", 52), ("Bren", 44)]

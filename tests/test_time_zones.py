@@ -27,3 +27,15 @@ def test_new_york_session(spark, sf001, name, job, sql):
         assert_same(job(spark, sf001), sql, sf001)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_second_sixty_is_no_time(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.times import packed_text_timestamp, packed_timestamp
+
+    row = spark.range(1).select(
+        packed_timestamp(F.lit(20160101000060)), packed_text_timestamp(F.lit("20160101000060")),
+        packed_text_timestamp(F.lit("20160101000060000"), millis=True), packed_timestamp(F.lit(20160101000059)),
+    ).first()
+    assert row[0] is None and row[1] is None and row[2] is None and row[3].second == 59
