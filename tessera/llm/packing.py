@@ -32,7 +32,7 @@ LENGTH = 4096
 OPEN_WINDOWS = 64
 MOST_PADDING = 0.005
 END_ID = 2
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 #: Sequences' worth of leftover pieces that one task packs.
 MERGED = 2000
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, closed boolean, ids binary"
