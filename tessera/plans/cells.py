@@ -58,7 +58,3 @@ def cells_store_writer(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 CELLS_STORE_WRITER_SQL = CELLS_UPSERT_SQL
-
-
-def with_range_id(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("range_id", range_id(F.col("rowkey"), SPLITS))

@@ -15,8 +15,3 @@ def tuple_lines(df: DataFrame) -> DataFrame:
 def write_tuple_lines(df: DataFrame, path: str) -> None:
     """Write ``(a,b,...)`` lines to a new text folder; fails if it exists."""
     tuple_lines(df).write.mode("error").text(path)
-
-
-def write_lines(df: DataFrame, path: str, mode: str = "error") -> None:
-    """Write a one-column string DataFrame as a text folder."""
-    df.write.mode(mode).text(path)
