@@ -15,6 +15,10 @@ different anchors needn't be compared. The steps are:
    an exact matcher tell which windows of each run start earlier elsewhere;
 5. carry that back to the runs' texts and cut the texts.
 
+A passage in very many different surroundings gives its anchors as many
+different runs. The runs of such frequent anchors aren't gathered: they are
+dealt evenly, and their windows are grouped one by one instead of step 4.
+
 A matcher takes the runs of whole anchors, in the order of their places, and
 returns a mask of repeated windows for each.
 """
@@ -30,13 +34,16 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.common import row_key
 from tessera.session import materialize
 
 BUFFER = 2_000_000
+#: Anchors that occur more often aren't gathered in one place.
+FREQUENT = 1000
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
 LAST_ID = 2**63 - 1
@@ -107,7 +114,20 @@ def runs(data: np.ndarray, units: Units) -> tuple[np.ndarray, np.ndarray, np.nda
     # A new run begins where the place changes: equal windows of one text then lie in different runs.
     first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
     sizes = np.diff(np.r_[first, n])
-    return first, sizes, least[first].view(np.int64), starts, ends
+    # The last bit is left free, to tell frequent anchors.
+    return first, sizes, least[first].view(np.int64) & -2, starts, ends
+
+
+def window_digests(run: bytes, units: Units) -> list[bytes]:
+    """A digest of each window in a run."""
+    parts = run.split() if units.words else run
+    windows = (parts[i : i + units.window] for i in range(len(parts) - units.window + 1))
+    return [xxhash.xxh3_128_digest(b" ".join(w) if units.words else w) for w in windows]
+
+
+def _place(doc: Column, start: Column) -> Column:
+    """Document and start in one number, whose minimum needs no sorting."""
+    return doc.cast("decimal(20,0)") * F.lit(2**32).cast("decimal(11,0)") + start
 
 
 def _bytes(value: pa.Scalar) -> np.ndarray:
@@ -154,7 +174,9 @@ def _cut(marked: DataFrame, units: Units) -> DataFrame:
             for key, doc, marks, text in zip(b.column("key").to_pylist(), b.column("doc").to_pylist(), b.column("anchors"), b.column("text")):
                 data = _bytes(text)
                 first, n, anchor, starts, ends = runs(data, units)
-                hit = np.isin(anchor, marks.values.to_numpy())
+                marks = marks.values.to_numpy()
+                anchor = anchor | np.isin(anchor | 1, marks)
+                hit = np.isin(anchor, marks)
                 first, n, anchor, raw = first[hit], n[hit], anchor[hit], data.tobytes()
                 slices = [raw[a:z] for a, z in zip(starts[first].tolist(), ends[first + n + units.window - 2].tolist())]
                 yield sum(map(len, slices)) + 40 * len(n), [np.full(len(n), key), np.full(len(n), doc), first, n, anchor, slices]
@@ -163,7 +185,10 @@ def _cut(marked: DataFrame, units: Units) -> DataFrame:
 
 
 def _matched(merged: DataFrame, units: Units, matcher: Matcher) -> DataFrame:
-    """For each merged run the repeated stretches of windows, from its own start."""
+    """For each merged run the repeated stretches of windows, from its own start.
+
+    Runs of frequent anchors get the digests of their ``windows`` instead.
+    """
     spans = pa.list_(pa.struct([("from", pa.int64()), ("n", pa.int64())]))
 
     def judged(rows: list[tuple], alone: list[tuple]) -> pa.RecordBatch:
@@ -172,24 +197,36 @@ def _matched(merged: DataFrame, units: Units, matcher: Matcher) -> DataFrame:
         for mask in matcher([r[4] for r in rows]) if rows else []:
             edges = np.flatnonzero(np.diff(np.r_[False, mask, False].astype(np.int8)))
             out.append([{"from": a, "n": z - a} for a, z in zip(edges[::2].tolist(), edges[1::2].tolist())])
-        ids, _, docs, starts, _ = zip(*rows, *alone)
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(docs), pa.array(starts), pa.array(out + [[]] * len(alone), spans)], ["id", "first_doc", "first_start", "spans"])
+        ids, anchors, docs, starts, runs = zip(*rows, *alone)
+        windows = pa.array([window_digests(run, units) if anchor & 1 else None for anchor, run in zip(anchors, runs)], pa.list_(pa.binary()))
+        columns = [pa.array(ids), pa.array(docs), pa.array(starts), pa.array(out + [[]] * len(alone), spans), windows]
+        return pa.RecordBatch.from_arrays(columns, ["id", "first_doc", "first_start", "spans", "windows"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, alone, size = [], [], 0
         stream = (r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("id", "anchor", "doc", "start", "run"))))
-        for _, group in groupby(stream, key=lambda r: r[1]):
+        for _, group in groupby(stream, key=lambda r: (r[1], r[0] if r[1] & 1 else 0)):
             group = list(group)
             # The windows of a single run all differ: there is nothing to match.
             (shard if len(group) > 1 else alone).extend(group)
-            size += sum(len(r[4]) for r in group) if len(group) > 1 else 40
+            size += sum(len(r[4]) for r in group) if len(group) > 1 else 40 + (group[0][1] & 1) * 16 * len(group[0][4])
             if size > units.shard:
                 yield judged(shard, alone)
                 shard, alone, size = [], [], 0
         if shard or alone:
             yield judged(shard, alone)
 
-    return merged.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "id long, first_doc long, first_start long, spans array<struct<from:long,n:long>>")
+    dealt = merged.repartition(F.when(F.col("anchor") % 2 == 0, F.col("anchor")).otherwise(F.col("id"))).sortWithinPartitions("anchor")
+    return dealt.mapInArrow(run, "id long, first_doc long, first_start long, spans array<struct<from:long,n:long>>, windows array<binary>")
+
+
+def _repeated_windows(judged: DataFrame) -> DataFrame:
+    """id and the repeated ``windows`` as spans, for runs of frequent anchors."""
+    each = judged.where("windows is not null").select("id", "first_doc", "first_start", F.posexplode("windows").alias("from", "window"))
+    each = each.select("id", "from", "window", _place(F.col("first_doc"), F.col("first_start") + F.col("from")).alias("place"))
+    first = each.groupBy("window").agg(F.min("place").alias("first"))
+    later = each.join(first, "window").where("place > first")
+    return later.groupBy("id").agg(F.collect_list(F.struct(F.col("from").cast("long").alias("from"), F.lit(1).cast("long").alias("n"))).alias("single"))
 
 
 RESULT = "doc_id long, n_units long, n_removed long, n_spans long, kept_sha256 string, kept binary"
@@ -238,25 +275,25 @@ def _digest(docs: DataFrame, units: Units, with_text: bool, hold: bool = False)
     return docs.mapInArrow(run, RESULT + ", key long, text string, anchors array<long>" * hold)
 
 
-def remove_repeats(docs: DataFrame, units: Units, matcher: Matcher, with_text: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, units: Units, matcher: Matcher, with_text: bool = True, frequent: int = FREQUENT) -> DataFrame:
     """doc_id, n_units, n_removed, n_spans, kept_sha256 and the ``kept`` bytes of every row."""
     spark = docs.sparkSession
     doc_id = F.col("doc_id").cast("long")
     rows = docs.select(doc_id.alias("doc_id"), "text", row_key(doc_id, F.col("text")).alias("key"))
     found = _anchors(rows, units)
-    often = found.groupBy("anchor").agg(F.sum("n").alias("times")).where("times > 1").select("anchor")
-    marks = found.join(often, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+    often = found.groupBy("anchor").agg(F.sum("n").alias("times")).where("times > 1")
+    mark = F.col("anchor") + (F.col("times") > frequent).cast("long")
+    marks = found.join(often.select("anchor", mark.alias("mark")), "anchor").groupBy("key").agg(F.collect_set("mark").alias("anchors"))
     joined = rows.join(marks, "key", "left").withColumn("spans", F.lit(None).cast("array<struct<start:long,n:long>>"))
     first = materialize(_digest(joined, units, with_text, hold=True), spark, "marked-texts")
     held = first.where(F.col("anchors").isNotNull())
     marked = held.select("key", F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), "anchors", "text")
     cut = _cut(marked, units).withColumn("id", F.xxhash64("anchor", "run"))
-    # Document and start in one number, whose minimum needs no sorting.
-    place = F.col("doc").cast("decimal(20,0)") * F.lit(2**32).cast("decimal(11,0)") + F.col("start")
-    merged = cut.groupBy("id", "anchor", "run").agg(F.min(place).alias("place"))
+    merged = cut.groupBy("id", "anchor", "run").agg(F.min(_place(F.col("doc"), F.col("start"))).alias("place"))
     doc = F.floor(F.col("place") / F.lit(2**32)).cast("long")
-    merged = merged.select("id", "anchor", "run", doc.alias("doc"), (F.col("place") - doc.cast("decimal(20,0)") * F.lit(2**32).cast("decimal(11,0)")).cast("long").alias("start"))
+    merged = merged.select("id", "anchor", "run", doc.alias("doc"), (F.col("place") - _place(doc, F.lit(0))).cast("long").alias("start"))
     judged = materialize(_matched(merged, units, matcher), spark, "judged-runs")
+    judged = judged.drop("windows").join(_repeated_windows(judged), "id", "left").withColumn("spans", F.coalesce("single", "spans"))
     earliest = (F.col("doc") == F.col("first_doc")) & (F.col("start") == F.col("first_start"))
     shifted = F.transform("spans", lambda s: F.struct((F.col("start") + s["from"]).alias("start"), s["n"].alias("n")))
     spans = (
