@@ -220,13 +220,23 @@ def _matched(merged: DataFrame, units: Units, matcher: Matcher) -> DataFrame:
     return dealt.mapInArrow(run, "id long, first_doc long, first_start long, spans array<struct<from:long,n:long>>, windows array<binary>")
 
 
-def _repeated_windows(judged: DataFrame) -> DataFrame:
-    """id and the repeated ``windows`` as spans, for runs of frequent anchors."""
-    each = judged.where("windows is not null").select("id", "first_doc", "first_start", F.posexplode("windows").alias("from", "window"))
-    each = each.select("id", "from", "window", _place(F.col("first_doc"), F.col("first_start") + F.col("from")).alias("place"))
-    first = each.groupBy("window").agg(F.min("place").alias("first"))
-    later = each.join(first, "window").where("place > first")
-    return later.groupBy("id").agg(F.collect_list(F.struct(F.col("from").cast("long").alias("from"), F.lit(1).cast("long").alias("n"))).alias("single"))
+def _by_window(judged: DataFrame) -> DataFrame:
+    """id, place and repeated ``spans`` of the runs of frequent anchors.
+
+    Only the first place of each different window is carried back to its run;
+    all other windows of the run are repeated.
+    """
+    run = ["id", "first_doc", "first_start", "n"]
+    runs = judged.where("windows is not null").withColumn("n", F.size("windows"))
+    each = runs.select(*run, F.posexplode("windows").alias("from", "window"))
+    each = each.withColumn("place", _place(F.col("first_doc"), F.col("first_start") + F.col("from")))
+    # Rows that share a doc_id but not a text can share a place: neither is earlier.
+    tied = each.groupBy("window", "place").agg(F.collect_set(F.struct(*run, "from")).alias("runs"))
+    first = tied.groupBy("window").agg(F.min_by("runs", "place").alias("runs")).select(F.inline("runs"))
+    marked = runs.select(*run, F.lit(None).cast("int").alias("from")).union(first).groupBy(*run).agg(F.collect_list("from").alias("fresh"))
+    again = F.array_except(F.sequence(F.lit(0), F.col("n") - 1), "fresh")
+    spans = F.transform(again, lambda i: F.struct(i.cast("long").alias("from"), F.lit(1).cast("long").alias("n")))
+    return marked.select("id", "first_doc", "first_start", spans.alias("spans"))
 
 
 RESULT = "doc_id long, n_units long, n_removed long, n_spans long, kept_sha256 string, kept binary"
@@ -293,7 +303,7 @@ def remove_repeats(docs: DataFrame, units: Units, matcher: Matcher, with_text: b
     doc = F.floor(F.col("place") / F.lit(2**32)).cast("long")
     merged = merged.select("id", "anchor", "run", doc.alias("doc"), (F.col("place") - _place(doc, F.lit(0))).cast("long").alias("start"))
     judged = materialize(_matched(merged, units, matcher), spark, "judged-runs")
-    judged = judged.drop("windows").join(_repeated_windows(judged), "id", "left").withColumn("spans", F.coalesce("single", "spans"))
+    judged = judged.where("windows is null").drop("windows").union(_by_window(judged))
     earliest = (F.col("doc") == F.col("first_doc")) & (F.col("start") == F.col("first_start"))
     shifted = F.transform("spans", lambda s: F.struct((F.col("start") + s["from"]).alias("start"), s["n"].alias("n")))
     spans = (
