@@ -21,24 +21,18 @@ def undirected(edges: DataFrame) -> DataFrame:
 def transitive_closure(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """All ``(src, dst)`` joined by a directed path of one or more edges.
 
-    Semi-naive evaluation: each round extends only the pairs found in the
-    round before by one edge and keeps those not yet known, so work follows
-    the new pairs rather than the whole closure. Every round's new pairs are
+    Each round extends the pairs found in the round before by all known pairs
+    and keeps those not yet known. That doubles the length of the paths
+    covered, so rounds grow with its logarithm. Every round's new pairs are
     checkpointed to the shared checkpoint folder, which keeps plans short and
     survives lost executors. Reaching ``max_rounds`` with new pairs still
     appearing raises instead of returning a partial closure.
     """
     shared_dir(edges.sparkSession)
-    base = edges.select("src", "dst").distinct().checkpoint()
-    known = base
-    delta = base
-    step = base.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
+    known = delta = edges.select("src", "dst").distinct().checkpoint()
     for _ in range(max_rounds):
-        extended = (
-            delta.join(step, delta["dst"] == step["_via"])
-            .select(delta["src"], F.col("_to").alias("dst"))
-            .distinct()
-        )
+        onward = known.select(F.col("src").alias("via"), F.col("dst").alias("to"))
+        extended = delta.join(onward, F.col("dst") == F.col("via")).select("src", F.col("to").alias("dst")).distinct()
         fresh = extended.join(known, ["src", "dst"], "left_anti").checkpoint()
         if fresh.isEmpty():
             return known

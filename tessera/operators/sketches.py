@@ -11,28 +11,15 @@ from pyspark.sql import functions as F
 from tessera.session import materialize
 
 
-def distinct_per_group(
-    df: DataFrame, group: str, value: str, name: str, rsd: float = 0.01, exact_below: int = 150
-) -> DataFrame:
-    """Number of distinct ``value`` per ``group``.
+def distinct_per_group(df: DataFrame, group: str, value: str, name: str, entries: int = 14) -> DataFrame:
+    """Number of distinct ``value`` per ``group``, in one pass.
 
-    HyperLogLog++ (``approx_count_distinct``, partial sketches per task)
-    estimates every group. Groups whose estimate is under ``exact_below`` are
-    recounted exactly from their own rows only, so small answers are exact
-    while large groups never ship their distinct values.
+    Theta sketches of ``2 ** entries`` hashes are built per task and merged:
+    groups with fewer distinct values are counted exactly, larger ones within
+    about 1 %. A sketch takes 128 KiB at most, whatever the group's size.
     """
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(group)
-    exact = (
-        df.join(small, group, "left_semi")
-        .select(group, value)
-        .distinct()
-        .groupBy(group)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, group, "left").select(
-        group, F.coalesce("_exact", "_est").cast("bigint").alias(name)
-    )
+    hashed = F.when(F.col(value).isNotNull(), F.xxhash64(value))  # a sketch would skip empty text
+    return df.groupBy(group).agg(F.round(F.theta_sketch_estimate(F.theta_sketch_agg(hashed, entries))).cast("bigint").alias(name))
 
 
 def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float = 0.001) -> DataFrame:

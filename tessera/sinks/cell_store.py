@@ -52,10 +52,10 @@ def write_partitions(
 
 
 class FileCellStore:
-    """A store kept as Parquet files under ``path``, one file per batch.
+    """A store kept as Parquet files under ``path``, one file per writer.
 
-    File names depend only on the partition and batch number, so a retried
-    task overwrites its own earlier files. Reading applies all puts
+    File names depend only on the partition, so a retried task overwrites its
+    own earlier file. Reading applies all puts
     newest-wins, which is what a versioned store returns.
     """
 
@@ -77,15 +77,16 @@ class _FileCellWriter:
             path = "file://" + path.removeprefix("file:")
         self.fs, self.root = pafs.FileSystem.from_uri(path)
         self.fs.create_dir(self.root, recursive=True)
-        self.partition_id = partition_id
-        self.seq = 0
+        self.name = f"{self.root}/part-{partition_id:05d}.parquet"
+        self.file = None
 
     def put(self, batch: pa.RecordBatch) -> None:
         import pyarrow.parquet as pq
 
-        name = f"{self.root}/part-{self.partition_id:05d}-{self.seq:06d}.parquet"
-        pq.write_table(pa.Table.from_batches([batch]), name, filesystem=self.fs)
-        self.seq += 1
+        if self.file is None:
+            self.file = pq.ParquetWriter(self.name, batch.schema, filesystem=self.fs)
+        self.file.write_batch(batch)
 
     def close(self) -> None:
-        self.seq = -1
+        if self.file is not None:
+            self.file.close()

@@ -50,3 +50,8 @@ def test_round_limit_raises(spark):
     with pytest.raises(RoundLimitReached):
         transitive_closure(df, max_rounds=3)
     assert len(transitive_closure(df, max_rounds=10).collect()) == 55
+
+
+def test_long_chain_closes(spark):
+    df = spark.createDataFrame([(i, i + 1) for i in range(300)], "src long, dst long")
+    assert transitive_closure(df).count() == 300 * 301 // 2

@@ -1,4 +1,5 @@
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +146,7 @@ def test_store_writer_batches_and_reruns(spark, sf001, scratch):
     puts = cells.puts(spark, sf001)
     n = write_partitions(puts.repartition(3), store.open, batch_size=7)
     assert n == puts.count()
+    assert len(os.listdir(f"{scratch}/store")) == 3  # a file for each partition
     first = sorted(store.read(spark).collect())
     write_partitions(puts.repartition(3), store.open, batch_size=7)
     assert sorted(store.read(spark).collect()) == first
