@@ -19,8 +19,10 @@ A passage in very many different surroundings gives its anchors as many
 different runs. The runs of such frequent anchors aren't gathered: they are
 dealt evenly, and their windows are grouped one by one instead of step 4.
 
-A matcher takes the runs of whole anchors, in the order of their places, and
-returns a mask of repeated windows for each.
+A matcher takes the runs of whole anchors with their places, in the order of
+their anchors' places, and returns a mask of repeated windows for each. Equal
+windows hold their anchor at the same spot, so whichever anchor is first has
+the first window, also if rows share a doc_id but not a text.
 """
 
 from __future__ import annotations
@@ -49,8 +51,8 @@ INVERSE = pow(FACTOR, -1, 2**64)
 LAST_ID = 2**63 - 1
 _RANDOM = np.random.default_rng(7).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
-#: Gets the bytes of a shard's runs in the order of their places.
-Matcher = Callable[[list[bytes]], list[np.ndarray]]
+#: Gets the bytes and places of a shard's runs in the order of their anchors.
+Matcher = Callable[[list[bytes], list[int]], list[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -95,12 +97,12 @@ def _hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return _mixed((sums[ends] - sums[starts]) * _powers(INVERSE, len(values) + 1)[starts])
 
 
-def runs(data: np.ndarray, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and anchor of every run, and the units' bounds."""
+def runs(data: np.ndarray, units: Units) -> tuple[np.ndarray, ...]:
+    """First window, number of windows, anchor and its distance from the start of every run, and the units' bounds."""
     starts, ends = units.bounds(data)
     n = len(starts) - units.window + 1
     if n <= 0:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.int64), starts, ends
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0, int), starts, ends
     values = _hashes(_RANDOM[data], starts, ends) if units.words else _RANDOM[data]
     at = np.arange(len(values) - units.gram + 1)
     least, place = _hashes(values, at, at + units.gram), at.astype(np.int32)
@@ -115,7 +117,7 @@ def runs(data: np.ndarray, units: Units) -> tuple[np.ndarray, np.ndarray, np.nda
     first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
     sizes = np.diff(np.r_[first, n])
     # The last bit is left free, to tell frequent anchors.
-    return first, sizes, least[first].view(np.int64) & -2, starts, ends
+    return first, sizes, least[first].view(np.int64) & -2, place[first] - first, starts, ends
 
 
 def window_digests(run: bytes, units: Units) -> list[bytes]:
@@ -166,22 +168,22 @@ def _anchors(docs: DataFrame, units: Units) -> DataFrame:
 
 
 def _cut(marked: DataFrame, units: Units) -> DataFrame:
-    """The runs with marked anchors: key, document order, start, n, anchor and bytes."""
-    schema = pa.schema([(c, pa.int64()) for c in ("key", "doc", "start", "n", "anchor")] + [("run", pa.binary())])
+    """The runs with marked anchors: key, document order, start, n, anchor, its distance from the start and bytes."""
+    schema = pa.schema([(c, pa.int64()) for c in ("key", "doc", "start", "n", "anchor", "lead")] + [("run", pa.binary())])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for b in batches:
             for key, doc, marks, text in zip(b.column("key").to_pylist(), b.column("doc").to_pylist(), b.column("anchors"), b.column("text")):
                 data = _bytes(text)
-                first, n, anchor, starts, ends = runs(data, units)
+                first, n, anchor, lead, starts, ends = runs(data, units)
                 marks = marks.values.to_numpy()
                 anchor = anchor | np.isin(anchor | 1, marks)
                 hit = np.isin(anchor, marks)
-                first, n, anchor, raw = first[hit], n[hit], anchor[hit], data.tobytes()
+                first, n, anchor, lead, raw = first[hit], n[hit], anchor[hit], lead[hit], data.tobytes()
                 slices = [raw[a:z] for a, z in zip(starts[first].tolist(), ends[first + n + units.window - 2].tolist())]
-                yield sum(map(len, slices)) + 40 * len(n), [np.full(len(n), key), np.full(len(n), doc), first, n, anchor, slices]
+                yield sum(map(len, slices)) + 40 * len(n), [np.full(len(n), key), np.full(len(n), doc), first, n, anchor, lead, slices]
 
-    return marked.mapInArrow(lambda batches: _gathered(found(batches), schema), "key long, doc long, start long, n long, anchor long, run binary")
+    return marked.mapInArrow(lambda batches: _gathered(found(batches), schema), "key long, doc long, start long, n long, anchor long, lead long, run binary")
 
 
 def _matched(merged: DataFrame, units: Units, matcher: Matcher) -> DataFrame:
@@ -192,19 +194,20 @@ def _matched(merged: DataFrame, units: Units, matcher: Matcher) -> DataFrame:
     spans = pa.list_(pa.struct([("from", pa.int64()), ("n", pa.int64())]))
 
     def judged(rows: list[tuple], alone: list[tuple]) -> pa.RecordBatch:
-        rows.sort(key=lambda r: r[2:4])
+        rows.sort(key=lambda r: (r[2], r[3] + r[5]))
+        order = {doc: i << 32 for i, doc in enumerate(dict.fromkeys(r[2] for r in rows))}
         out = []
-        for mask in matcher([r[4] for r in rows]) if rows else []:
+        for mask in matcher([r[4] for r in rows], [order[r[2]] + r[3] for r in rows]) if rows else []:
             edges = np.flatnonzero(np.diff(np.r_[False, mask, False].astype(np.int8)))
             out.append([{"from": a, "n": z - a} for a, z in zip(edges[::2].tolist(), edges[1::2].tolist())])
-        ids, anchors, docs, starts, runs = zip(*rows, *alone)
+        ids, anchors, docs, starts, runs, _ = zip(*rows, *alone)
         windows = pa.array([window_digests(run, units) if anchor & 1 else None for anchor, run in zip(anchors, runs)], pa.list_(pa.binary()))
         columns = [pa.array(ids), pa.array(docs), pa.array(starts), pa.array(out + [[]] * len(alone), spans), windows]
         return pa.RecordBatch.from_arrays(columns, ["id", "first_doc", "first_start", "spans", "windows"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, alone, size = [], [], 0
-        stream = (r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("id", "anchor", "doc", "start", "run"))))
+        stream = (r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("id", "anchor", "doc", "start", "run", "lead"))))
         for _, group in groupby(stream, key=lambda r: (r[1], r[0] if r[1] & 1 else 0)):
             group = list(group)
             # The windows of a single run all differ: there is nothing to match.
@@ -299,9 +302,9 @@ def remove_repeats(docs: DataFrame, units: Units, matcher: Matcher, with_text: b
     held = first.where(F.col("anchors").isNotNull())
     marked = held.select("key", F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), "anchors", "text")
     cut = _cut(marked, units).withColumn("id", F.xxhash64("anchor", "run"))
-    merged = cut.groupBy("id", "anchor", "run").agg(F.min(_place(F.col("doc"), F.col("start"))).alias("place"))
+    merged = cut.groupBy("id", "anchor", "lead", "run").agg(F.min(_place(F.col("doc"), F.col("start"))).alias("place"))
     doc = F.floor(F.col("place") / F.lit(2**32)).cast("long")
-    merged = merged.select("id", "anchor", "run", doc.alias("doc"), (F.col("place") - _place(doc, F.lit(0))).cast("long").alias("start"))
+    merged = merged.select("id", "anchor", "lead", "run", doc.alias("doc"), (F.col("place") - _place(doc, F.lit(0))).cast("long").alias("start"))
     judged = materialize(_matched(merged, units, matcher), spark, "judged-runs")
     judged = judged.where("windows is null").drop("windows").union(_by_window(judged))
     earliest = (F.col("doc") == F.col("first_doc")) & (F.col("start") == F.col("first_start"))

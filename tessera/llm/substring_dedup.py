@@ -8,8 +8,8 @@ it reaches the window's length, the state of the last ``window`` words tells
 whether they occur earlier.
 
 Defined results: a null or blank text has no words and keeps none; rows that
-repeat a doc_id with the same text are one document in order and lose the same
-words; null ids come last; an empty table gives an empty result; other columns
+repeat a doc_id share its place in order, so the same words at the same start
+are not earlier in either; null ids come last; an empty table gives an empty result; other columns
 are never looked at.
 """
 
@@ -91,15 +91,13 @@ class SuffixAutomaton:
         return out
 
 
-def match_words(runs: list[bytes]) -> list[np.ndarray]:
-    """Masks of repeated windows; ``runs`` come in the order of their places."""
+def match_words(runs: list[bytes], places: list[int]) -> list[np.ndarray]:
+    """Masks of repeated windows; ``runs`` start at ``places`` and come in the order of their anchors."""
     texts = [run.split() for run in runs]
-    # Places in reading order: runs follow each other as they were sorted.
-    at = np.cumsum([0, *(len(t) for t in texts)]).tolist()
     automaton = SuffixAutomaton()
-    for text, place in zip(texts, at):
+    for text, place in zip(texts, places):
         automaton.add(text, place)
-    return [automaton.repeats(text, place, WORDS.window) for text, place in zip(texts, at)]
+    return [automaton.repeats(text, place, WORDS.window) for text, place in zip(texts, places)]
 
 
 def unique_words(spark: SparkSession, data_dir: str) -> DataFrame:

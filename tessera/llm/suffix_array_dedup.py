@@ -10,8 +10,8 @@ value. The rounds stop at the minimum length: what has no value by then is a
 repeated passage.
 
 Defined results: a null or empty text has no bytes; rows that repeat a doc_id
-with the same text are one document in order and lose the same bytes; null ids
-come last; an empty table gives an empty result; other columns are never
+share its place in order, so the same bytes at the same start are not earlier
+in either; null ids come last; an empty table gives an empty result; other columns are never
 looked at.
 """
 
@@ -76,17 +76,17 @@ def short_prefixes(before: np.ndarray, least: int) -> np.ndarray:
     return known[:n]
 
 
-def match_bytes(runs: list[bytes]) -> list[np.ndarray]:
-    """Masks of repeated windows; ``runs`` come in the order of their places."""
+def match_bytes(runs: list[bytes], places: list[int]) -> list[np.ndarray]:
+    """Masks of repeated windows; ``runs`` start at ``places``."""
     data = np.frombuffer(b"".join(run + bytes([END]) for run in runs), np.uint8)
     order = sorted_suffixes(data, BYTES.window)
     group = np.cumsum(short_prefixes(data[order - 1], BYTES.window))
-    # Suffixes of a group share their first bytes; the runs' order is that of their places.
-    earliest = np.full(group[-1] + 1, len(data))
-    np.minimum.at(earliest, group, order)
-    repeated = np.empty(len(data), bool)
-    repeated[order] = order > earliest[group]
     at = np.cumsum([0, *(len(run) + 1 for run in runs)])
+    place = (np.arange(len(data)) + np.repeat(np.array(places) - at[:-1], np.diff(at)))[order]
+    # Suffixes of a group share their first bytes.
+    earliest = np.minimum.reduceat(place, np.flatnonzero(np.diff(group, prepend=-1)))
+    repeated = np.empty(len(data), bool)
+    repeated[order] = place > earliest[group - group[0]]
     return [repeated[a : a + len(run) - BYTES.window + 1] for a, run in zip(at, runs)]
 
 
