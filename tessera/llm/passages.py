@@ -90,7 +90,7 @@ def _powers(factor: int, n: int) -> np.ndarray:
     return _table(factor, 1 << max(16, n.bit_length()))[:n]
 
 
-def _hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hashes(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """Polynomial hashes of the slices of ``values``."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers(FACTOR, len(values)), out=sums[1:])
@@ -98,26 +98,24 @@ def _hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
 
 def runs(data: np.ndarray, units: Units) -> tuple[np.ndarray, ...]:
-    """First window, number of windows, anchor and its distance from the start of every run, and the units' bounds."""
+    """First window, number of windows and anchor of every run; the text's gram hashes and its units' bounds."""
     starts, ends = units.bounds(data)
     n = len(starts) - units.window + 1
     if n <= 0:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0, int), starts, ends
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0, np.uint64), starts, ends
     values = _hashes(_RANDOM[data], starts, ends) if units.words else _RANDOM[data]
-    at = np.arange(len(values) - units.gram + 1)
-    least, place = _hashes(values, at, at + units.gram), at.astype(np.int32)
-    width, goal = 1, units.window - units.gram + 1
+    grams = _hashes(values, slice(len(values) - units.gram + 1), slice(units.gram, None))
+    least, width, goal = grams, 1, units.window - units.gram + 1
     while width < goal:
         step = min(width, goal - width)
-        later = least[step:] < least[:-step]
-        least = np.where(later, least[step:], least[:-step])
-        place = np.where(later, place[step:], place[:-step])
+        least = np.minimum(least[step:], least[:-step])
         width += step
-    # A new run begins where the place changes: equal windows of one text then lie in different runs.
-    first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+    # A new run begins where the first of the least grams changes, that is, where a lesser one
+    # comes in or it goes out itself: equal windows of one text then lie in different runs.
+    first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (grams[: n - 1] == least[:-1])])
     sizes = np.diff(np.r_[first, n])
     # The last bit is left free, to tell frequent anchors.
-    return first, sizes, least[first].view(np.int64) & -2, place[first] - first, starts, ends
+    return first, sizes, least[first].view(np.int64) & -2, grams, starts, ends
 
 
 def window_digests(run: bytes, units: Units) -> list[bytes]:
@@ -133,7 +131,7 @@ def _place(doc: Column, start: Column) -> Column:
 
 
 def _bytes(value: pa.Scalar) -> np.ndarray:
-    return np.frombuffer((value.as_py() or "").encode(), np.uint8)
+    return np.frombuffer(value.as_buffer() or b"", np.uint8)
 
 
 def _gathered(rows: Iterator[tuple[int, list[np.ndarray | list]]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -175,11 +173,12 @@ def _cut(marked: DataFrame, units: Units) -> DataFrame:
         for b in batches:
             for key, doc, marks, text in zip(b.column("key").to_pylist(), b.column("doc").to_pylist(), b.column("anchors"), b.column("text")):
                 data = _bytes(text)
-                first, n, anchor, lead, starts, ends = runs(data, units)
+                first, n, anchor, grams, starts, ends = runs(data, units)
                 marks = marks.values.to_numpy()
                 anchor = anchor | np.isin(anchor | 1, marks)
                 hit = np.isin(anchor, marks)
-                first, n, anchor, lead, raw = first[hit], n[hit], anchor[hit], lead[hit], data.tobytes()
+                first, n, anchor, raw = first[hit], n[hit], anchor[hit], data.tobytes()
+                lead = np.lib.stride_tricks.sliding_window_view(grams, units.window - units.gram + 1)[first].argmin(axis=1)
                 slices = [raw[a:z] for a, z in zip(starts[first].tolist(), ends[first + n + units.window - 2].tolist())]
                 yield sum(map(len, slices)) + 40 * len(n), [np.full(len(n), key), np.full(len(n), doc), first, n, anchor, lead, slices]
 
