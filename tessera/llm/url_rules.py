@@ -54,12 +54,16 @@ SITE_RULES = (
     site_rule("allow", "com", "/fr/"),
     site_rule("block", "com", "/de/"),
 )
+#: Words that mark a gambling site as a whole part of its host name, the last one included.
+GAMBLING_WORDS = ("casino", "bet", "bets", "betting", "poker")
 #: Pages without prose, wherever they are.
 PATTERN_RULES = (
     UrlRule("login pages", "block", "/(?i:login|signin)(?:[/.]|$)", ("login",)),
     UrlRule("shopping carts", "block", "/(?i:cart|basket)/(?i:checkout)", ("checkout",)),
     UrlRule("gambling", "block", r"(?:^|[.\-])casino(?:[.\-]|$)[^/]*", ("casino",)),
-    UrlRule("advertising hosts", "block", r"^(?:[^/]*\.)?ads?\.[^/]+", ("ads",)),
+    *(UrlRule("gambling", "block", rf"^(?:[^/]*[.\-])?{w}(?:[.\-:/]|$)", (w,)) for w in GAMBLING_WORDS),
+    # Not as the last part of a host: .ad is a country.
+    *(UrlRule("advertising hosts", "block", rf"^(?:[^/]*[.\-])?{w}[.\-]", (w,)) for w in ("ad", "ads")),
 )
 
 
