@@ -28,7 +28,7 @@ ASSIGN = """((?i:password|passwd|secret|token|api_?key))["']?\\x20*[:=]\\x20*["'
 ACCESS = "AKIA[A-Z0-9]+"
 HEX = "[0-9a-f]+"
 #: Weak parts: a key of 40 characters with digits and both cases, and an address.
-KEY = "(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+KEY = "(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 ENDPOINT = "(?:https?|s3|jdbc:[a-z]+|postgres|mongodb)://[^\\s\"'<>]+"
 
 KINDS = ("assign", "access", "hex", "key", "endpoint")
