@@ -58,8 +58,9 @@ SITE_RULES = (
 GAMBLING_WORDS = ("casino", "bet", "bets", "betting", "poker")
 #: Pages without prose, wherever they are.
 PATTERN_RULES = (
-    UrlRule("login pages", "block", "/(?i:login|signin)(?:[/.]|$)", ("login",)),
-    UrlRule("shopping carts", "block", "/(?i:cart|basket)/(?i:checkout)", ("checkout",)),
+    *(UrlRule("login pages", "block", f"/(?i:{w})(?:[/.]|$)", (w,)) for w in ("login", "signin")),
+    # Filed under the cart alone, as checkout may be the start of a longer token.
+    *(UrlRule("shopping carts", "block", f"/(?i:{w})/(?i:checkout)", (w,)) for w in ("cart", "basket")),
     UrlRule("gambling", "block", r"(?:^|[.\-])casino(?:[.\-]|$)[^/]*", ("casino",)),
     *(UrlRule("gambling", "block", rf"^(?:[^/]*[.\-])?{w}(?:[.\-:/]|$)", (w,)) for w in GAMBLING_WORDS),
     # Not as the last part of a host: .ad is a country.
