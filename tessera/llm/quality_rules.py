@@ -20,13 +20,22 @@ from tessera.llm.common import SPACES, let, words
 from tessera.sources.tables import read_table
 
 WINDOW = 8
-#: Function words of English, German, French and Spanish.
+#: Function words of English, German, French and Spanish, then of other languages that
+#: are written with the same letters: Italian, Portuguese, Dutch, Swedish, Danish and
+#: Norwegian, Finnish, Hungarian, Indonesian, Swahili, Tagalog, Albanian.
 STOP_WORDS = (
     "the of and to in is that it for was on are as with be by this "
     "der die das und in zu den mit von ist für auf nicht ein im dem "
     "le la les de des et un une en que qui pour dans sur par est "
-    "el los las y del se una por con para su como lo"
+    "el los las y del se una por con para su como lo "
+    "il di che non della sono os do da em um uma não het een van dat niet och att det som är inte og er ikke til "
+    "ja ei että az és hogy nem egy yang dan ini dengan untuk ya na wa kwa ni ang ng sa mga të dhe një"
 ).split()
+#: Everything but letters that none of these languages uses.
+KNOWN_LETTERS = "[\\P{L}A-Za-zÀ-ÿŐőŰűŒœŸ]+"
+#: A text with more than one other letter in so many characters is in a language without
+#: a list here, such as Russian, Greek or Polish. Its function words can't be counted.
+OTHER_LETTERS = 50
 
 
 @dataclass(frozen=True)
@@ -97,10 +106,12 @@ def text_metrics(docs: DataFrame, text: str = "text", stop_words: list[str] = ST
         dup_lines = n_lines - F.size(F.array_distinct(c["lines"]))
         repeat = repeated_words(t, WINDOW)
         stop = F.size(F.filter(t, lambda w: w.isin(*known)))
+        others = F.length(F.regexp_replace(c["body"], F.lit(KNOWN_LETTERS), F.lit("")))
+        per_stop = F.when(OTHER_LETTERS * others > chars, 0.0).otherwise(n / (stop + 1))
         return F.struct(
             n.cast("long").alias("words"), chars.cast("long").alias("word_chars"), symbols.cast("long").alias("symbols"),
             dup_lines.cast("long").alias("repeated_lines"), repeat.alias("repeated_words"), per(chars, n).alias("mean_word_length"),
-            per(symbols, n).alias("symbols_per_word"), (n / (stop + 1)).alias("words_per_stop_word"),
+            per(symbols, n).alias("symbols_per_word"), per_stop.alias("words_per_stop_word"),
             per(dup_lines, n_lines).alias("repeated_line_ratio"),
         )
 
