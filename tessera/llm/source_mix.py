@@ -34,7 +34,8 @@ SHARE = 1.5
 MOST_COPIES = 2
 BLOCK_ROWS = 10_000
 STARTS = 16
-NEWTON_STEPS = 12
+#: Newton steps from a distance of one to the multiplier's last digit.
+LAST_STEPS = 8
 BROADCAST_SOURCES = 100_000
 
 
@@ -59,8 +60,13 @@ def targets(sources: DataFrame, share: float = SHARE, most: int = MOST_COPIES) -
 
 
 def tilted_rate(size: Column, target: Column) -> Column:
-    """exp(multiplier) after Newton steps on the dual ``size * exp(m) - target * m``."""
-    steps = F.sequence(F.lit(1), F.lit(NEWTON_STEPS))
+    """exp(multiplier) after Newton steps on the dual ``size * exp(m) - target * m``.
+
+    A step lowers a distant multiplier by almost one, so the number of steps
+    follows from the distance, and the multiplier no longer changes at the end.
+    """
+    far = F.ceil(F.log(MOST_COPIES * size / target)).cast("int")
+    steps = F.sequence(F.lit(1), F.greatest(far, F.lit(0)) + LAST_STEPS)
     m = F.aggregate(steps, F.lit(math.log(MOST_COPIES)), lambda m, _: m - 1 + target / size * F.exp(-m))
     return F.when((size > 0) & (target > 0), F.exp(m)).otherwise(0.0)
 
