@@ -4,8 +4,8 @@ A word seen in training adds its log frequency in every language. A word that
 wasn't seen is judged by the longest letter groups of it that were, from four
 letters down to one. The language with the highest sum wins.
 
-The model is fitted on a sample of about ``TRAIN_DOCS`` labelled texts and
-keeps at most ``MOST_WORDS`` words and ``MOST_GRAMS`` letter groups, which
+The model is fitted on a sample of about ``TRAIN_DOCS`` labelled texts, shared
+out so that rare languages are learned from all their texts, and keeps at most ``MOST_WORDS`` words and ``MOST_GRAMS`` letter groups, which
 bounds what is sent to the tasks. Every text is then judged as a whole.
 
 Defined results: a null text, or one without a letter, is ``und`` with score
@@ -34,6 +34,7 @@ TRAIN_DOCS = 5_000
 MOST_WORDS = 60_000
 MOST_GRAMS = 60_000
 MEMORY = 150_000
+HASHES = 2**48
 UNKNOWN = "und"
 
 
@@ -116,11 +117,25 @@ def count_parts(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "width", "part").agg(F.sum("n").alias("n"))
 
 
+def rows_per_language(counts: list[int], total: int) -> float:
+    """The most rows a language may give if all languages together give ``total``."""
+    left = total
+    for i, n in enumerate(sorted(counts)):
+        level = left / (len(counts) - i)
+        if n > level:
+            return level
+        left -= n
+    return float(total)
+
+
 def fit(labelled: DataFrame, train_docs: int = TRAIN_DOCS) -> Model:
-    """Learn from a sample of about ``train_docs`` rows with text and lang."""
-    rows = labelled.where("text is not null and lang is not null")
-    share = train_docs / max(1, labelled.where("lang is not null").count())
-    picked = F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, share))
+    """Learn from about ``train_docs`` rows with text and lang, up to the same number for each language."""
+    spark = labelled.sparkSession
+    sizes = labelled.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(train_docs).collect()
+    most = rows_per_language([r["count"] for r in sizes], train_docs)
+    limits = spark.createDataFrame([(r.lang, int(HASHES * min(1.0, most / r["count"]))) for r in sizes], "lang string, below long")
+    rows = labelled.where("text is not null").join(F.broadcast(limits), "lang")
+    picked = F.pmod(F.xxhash64("doc_id", "lang"), F.lit(HASHES)) < F.col("below")
     counts = count_parts(rows.where(picked)).where("length(part) <= 40")
     whole = F.col("width") == 0
     totals = counts.groupBy("part", whole.alias("whole")).agg(F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
