@@ -28,17 +28,18 @@ def top_within(
 
 
 def global_positions(
-    spark: SparkSession, df: DataFrame, order: Sequence[Column], name: str = "pos"
+    spark: SparkSession, df: DataFrame, order: Sequence[Column], name: str = "pos", keep: Sequence[str] = ("*",)
 ) -> DataFrame:
     """Number all rows 1, 2, ... in a total order without a single-task window.
 
     The rows are range-partitioned and sorted by ``order``; each row gets its
     partition id and its index inside the partition, the sorted table is
     written once, then every partition's offset comes from a table of one
-    count per partition.
+    count per partition. Only the columns ``keep`` are written, so that wide
+    ones can take part in the order alone.
     """
     sorted_rows = df.orderBy(*order).select(
-        "*",
+        *keep,
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
     )
