@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from tessera.operators.ranking import global_positions
 from tessera.session import materialize
 
+#: A node is busy if it has more than this part of all conversations' turns.
+BUSY = 10_000
+
 
 def _digest(*parts: Column) -> Column:
     return F.unhex(F.md5(F.concat(*parts)))
@@ -78,8 +81,13 @@ def memberships(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     rows = materialize(root.unionByName(turns.select(root.columns)), spark, "turns")
     for width in widths(rows):
         rows = materialize(_hang_below_cuts(rows, width), spark, "hung-tries")
-    nodes = rows.groupBy("depth", "name").agg(F.min("conv_id").alias("node"), F.count("*").alias("n_convs"))
-    return materialize(rows.join(nodes, ["depth", "name"]).drop("name"), spark, "memberships")
+    key = ["depth", "name"]
+    nodes = materialize(rows.groupBy(*key).agg(F.min("conv_id").alias("node"), F.count("*").alias("n_convs")), spark, "nodes")
+    # The members of a busy node stay where they are. There are fewer busy nodes than BUSY, as all nodes' members add up to the rows.
+    busy = F.col("n_convs") * BUSY > rows.count()
+    often = F.broadcast(nodes.where(busy))
+    rest = rows.join(often, key, "left_anti").join(nodes.where(~busy), key)
+    return materialize(rows.join(often, key).unionByName(rest).drop("name"), spark, "memberships")
 
 
 def widths(rows: DataFrame) -> list[int]:
