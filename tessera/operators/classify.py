@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,11 @@ def as_vectors(df: DataFrame, array_col: str, out: str = "features") -> DataFram
     return df.withColumn(out, array_to_vector(F.col(array_col).cast("array<double>")))
 
 
+def whole_vector(array_col: str) -> Column:
+    """True for an array without NULL or NaN components; false for NULL."""
+    return F.coalesce(F.forall(array_col, lambda x: x.isNotNull() & ~F.isnan(x)), F.lit(False))
+
+
 def logistic(max_iter: int = 10, reg: float = 0.01, **params) -> LogisticRegression:
     return LogisticRegression(maxIter=max_iter, regParam=reg, featuresCol="features", labelCol="label", **params)
 

@@ -23,8 +23,16 @@ SCANNED_PERSON_SCHEMA = (
 
 
 def is_object(text: Column) -> Column:
-    """True for text that is one JSON object."""
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
+    """True for text that is one JSON object and nothing else; its keys may repeat.
+
+    The JSON reader stops after the first value. So the text is put into a list
+    and into an object, which then are whole only if it is one value: whatever
+    follows it can't continue both.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    named = F.from_json(F.concat(F.lit('{"text":'), text, F.lit("}")), "map<string,string>", strict)
+    return text.rlike(r"^[ \t\r\n]*\{") & listed.isNotNull() & named.isNotNull()
 
 
 def json_records(lines: DataFrame, schema: str, col: str = "value", integers: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
@@ -36,7 +44,7 @@ def json_records(lines: DataFrame, schema: str, col: str = "value", integers: tu
     integers and quoted digits.
     """
     text = F.col(col)
-    parsed = lines.select(text.alias("value"), is_object(text).alias("good"), F.from_json(text, schema, {"mode": "PERMISSIVE"}).alias("r"))
+    parsed = lines.select(text.alias("value"), F.coalesce(is_object(text), F.lit(False)).alias("good"), F.from_json(text, schema, {"mode": "PERMISSIVE"}).alias("r"))
 
     def field(name: str) -> Column:
         if name not in integers:

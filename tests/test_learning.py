@@ -186,3 +186,22 @@ def test_confusion_metrics(spark):
     assert m.accuracy == pytest.approx(4 / 6) and m.precision == pytest.approx(2 / 3) and m.f1 == pytest.approx(2 / 3)
     none = confusion_metrics(spark.createDataFrame([(-1, -1)], "label int, prediction int"), "label", "prediction").first()
     assert none.precision is None and none.recall is None and none.f1 is None and none.accuracy == 1.0
+
+
+def test_classifiers_with_null_labels_embeddings_and_texts(spark, scratch):
+    """Rows without a label don't train; held-out documents are scored all the same."""
+    nan = float("nan")
+    points = [(i, [float((i % 2) * 4 + i % 3), 1.0], i % 2 if i % 7 else None) for i in range(100)]
+    odd = [(101, None, 1), (102, [None, 1.0], 0), (103, [nan, 1.0], 1), (105, None, 1), (110, [4.0, 1.0], None)]
+    spark.createDataFrame(points + odd, "vec_id long, embedding array<float>, label int").write.parquet(f"{scratch}/embeddings.parquet")
+    held = {i for i in range(100) if i % 5 == 0} | {110}
+    for job in (learning.logistic_classify, learning.refit_with_params):
+        rows = job(spark, scratch).collect()
+        assert {r.vec_id for r in rows} == held and all(r.prediction == r.vec_id % 2 for r in rows if r.vec_id < 100)
+    docs = [(i, "good clean words" if i % 3 else "bad dirty words", "en", "s", 1) for i in range(100)] + [(100, None, "en", "s", 0), (101, None, "en", "s", 0)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    quality = [(i, None if i % 8 == 0 or i == 3 else int(i % 3 > 0), 0) for i in range(102)]
+    spark.createDataFrame(quality, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for job in (learning.text_classifier, learning.saved_model_rescore):
+        rows = job(spark, scratch).collect()
+        assert {r.doc_id for r in rows} == set(range(0, 101, 4)) and all(r.prediction == (r.doc_id % 3 > 0) for r in rows if r.doc_id < 100)

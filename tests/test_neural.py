@@ -137,3 +137,12 @@ def test_every_worker_gets_its_own_task(spark):
     stored, _ = shard(spark, rows, "row", 8, 10)
     tasks = stored.repartition(8, "_pkey").select("_worker", F.spark_partition_id().alias("task")).distinct().collect()
     assert len(tasks) == 8 and len({r.task for r in tasks}) == 8
+
+
+def test_mlp_leaves_out_rows_without_label_or_embedding(spark, scratch):
+    from tessera.plans import neural
+
+    rows = [(i, [float(i % 2)] * 64 if i % 6 else None, i % 2 if i % 7 else None) for i in range(80)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(f"{scratch}/embeddings.parquet")
+    got = neural.train_mlp(spark, scratch).collect()
+    assert {r.vec_id for r in got} == {i for i in range(0, 80, 5) if i % 6}

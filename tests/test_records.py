@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tessera.operators.cells import export_ranges, upsert
 from tessera.plans import cells, members, people
 from tessera.sinks.cell_store import FileCellStore, write_partitions
-from tessera.sources.json_records import SCANNED_PERSON_SCHEMA, json_scan
+from tessera.sources.json_records import SCANNED_PERSON_SCHEMA, json_records, json_scan
 from tests.oracle import assert_same
 
 ORACLES = [
@@ -89,6 +89,17 @@ def test_only_objects_are_records(spark, scratch):
     assert records.count() == 3
 
 
+def test_only_one_object_a_line(spark):
+    """Text after the object is no JSON, also if it would close a list or an object; keys may repeat."""
+    good = ['{"id":1}', ' {"id":1} \t', '{"id":7,"id":1}', '{"id":1,"note":"a","note":"] } x"}']
+    bad = ['{"id":1} x', '{"id":1}]', '{"id":1}}', '{"id":1}] x', '{"id":1}} x', '{"id":1},{"id":2}', '{"id":1},"b":2', '{"id":1}{"id":2}', '"{"', "{'id':1}", '{"id":NaN}', '{"id":01}']
+    df = spark.createDataFrame([(t,) for t in good + bad], "value string")
+    records, rejected = json_records(df, SCANNED_PERSON_SCHEMA)
+    assert [r.id for r in records.collect()] == [1] * len(good)
+    assert [r.value for r in rejected.collect()] == bad
+
+
+
 def test_upsert_rules(spark):
     rows = [
         ("1", "f", "q", bytearray(b"a"), 5),
