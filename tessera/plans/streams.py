@@ -9,8 +9,11 @@ stopped. ``source`` names a folder whose Parquet files keep arriving;
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.dwell import split_station_events
 from tessera.plans.geoip import RULES_SQL, ip_num_sql, ip_rules
@@ -18,9 +21,11 @@ from tessera.plans.mobility import STATION_EVENTS_SQL
 from tessera.session import run_dir
 from tessera.sources.tables import BS_LOG_SCHEMA
 from tessera.streaming import counts, runner
-from tessera.streaming.sources import parquet_stream
+from tessera.streaming.sources import kafka_records, parquet_stream, topic_lines
 
 STREAM_LOG_SCHEMA = "arrived timestamp_ntz, value string"
+TOPIC_SCHEMA = "offset bigint, key binary, value binary, topic string, partition int, timestamp timestamp_ntz"
+WEB_LOG_TOPICS = ("weblog", "weblog-app")
 DOCUMENTS_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
@@ -90,6 +95,55 @@ def stream_running_word_count(
     return runner.latest_complete(spark, out)
 
 
+def stream_status_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    source: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Requests and bytes per hour and response status over the streamed web
+    log. Lines up to a day late count in their own hour, and lines sent again
+    count once; ``rejected_requests`` reads the lines set aside."""
+    out, ckpt = _folders(spark, "status_report", out_dir, checkpoint)
+    lines = parquet_stream(spark, *_source(data_dir, "stream_log", source), schema=STREAM_LOG_SCHEMA, max_files=max_files)
+    runner.run_available(counts.distinct_requests(lines), out, ckpt, "append", per_batch=counts.status_partials)
+    return counts.status_totals(runner.batches(spark, out)).select("hour", "status", "requests", "bytes")
+
+
+def rejected_requests(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Lines that ``stream_status_report`` set aside, and how often each came."""
+    found = runner.batches(spark, out_dir).where("rejected is not null")
+    return found.groupBy(F.col("rejected").alias("value")).agg(F.sum("requests").alias("n"))
+
+
+def kafka_url_running_count(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    source: str | None = None,
+    max_files: int | None = None,
+    topics: Sequence[str] = WEB_LOG_TOPICS,
+) -> DataFrame:
+    """Running requests per URL over web-log records kept as a table of topic
+    records; ``follow_topic_urls`` does the same on a live broker."""
+    out, ckpt = _folders(spark, "topic_url_counts", out_dir, checkpoint)
+    records = parquet_stream(spark, *_source(data_dir, "topic_log", source), schema=TOPIC_SCHEMA, max_files=max_files)
+    runner.run_available(counts.url_counts(topic_lines(records, topics)), out, ckpt, "complete")
+    return runner.latest_complete(spark, out)
+
+
+def follow_topic_urls(
+    spark: SparkSession, servers: str, out_dir: str, checkpoint: str, topics: Sequence[str] = WEB_LOG_TOPICS
+) -> StreamingQuery:
+    """Count requests per URL over Kafka ``topics`` until stopped, giving all
+    totals every two seconds; ``runner.latest_complete`` reads the newest."""
+    lines = topic_lines(kafka_records(spark, servers, topics), topics)
+    return runner.start(counts.url_counts(lines), out_dir, checkpoint, "complete", available_now=False, interval="2 seconds")
+
+
 def stream_region_hits(
     spark: SparkSession,
     data_dir: str,
@@ -136,6 +190,23 @@ WITH w AS (
   FROM stream_log)
 SELECT batch_start, word, CAST(count(*) AS BIGINT) AS n FROM w GROUP BY batch_start, word
 """
+STREAM_STATUS_REPORT_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT value, regexp_extract(value,
+    '^[^\[]*\[([0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) \+0000\] "[^"]*" ([0-9]{3}) ([0-9]+|-)( .*)?$',
+    ['own', 'status', 'bytes', 'more'], 's') AS r, arrived
+  FROM stream_log),
+t AS (SELECT value, r, arrived, try_strptime(r.own, '%d/%b/%Y:%H:%M:%S') AS own FROM p WHERE r.own <> ''),
+u AS (SELECT DISTINCT value, r, own FROM t WHERE own IS NOT NULL AND arrived <= own + INTERVAL 24 HOUR)
+SELECT date_trunc('hour', own) AS hour, CAST(r.status AS INTEGER) AS status, CAST(count(*) AS BIGINT) AS requests,
+       CAST(sum(CASE WHEN r.bytes = '-' THEN 0 ELSE CAST(r.bytes AS BIGINT) END) AS BIGINT) AS bytes
+FROM u GROUP BY ALL
+"""
+KAFKA_URL_RUNNING_COUNT_SQL = """
+WITH f AS (SELECT string_split(decode(value), ' ') AS f FROM topic_log
+           WHERE topic IN ('weblog', 'weblog-app') AND value IS NOT NULL)
+SELECT f[7] AS url, CAST(count(*) AS BIGINT) AS hits FROM f WHERE len(f) >= 7 GROUP BY f[7]
+"""
 STREAM_REGION_HITS_SQL = f"""
 WITH {RULES_SQL},
 a AS (SELECT {ip_num_sql("string_split(value, ' ')[1]")} AS num FROM stream_log)

@@ -6,7 +6,7 @@ aside because they cannot be read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import fields
@@ -14,6 +14,9 @@ from tessera.functions.times import packed_text_timestamp
 from tessera.functions.urls import url_host
 
 ACCESS_FIELDS = ["ip", "host", "path", "agent", "referer"]
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+# What follows the client in a common log line: time, request, status, size and perhaps more.
+_REQUEST = rf'^[^\[]*\[[0-9]{{2}}/({"|".join(MONTHS)})/[0-9]{{4}}(:[0-9]{{2}}){{3}} \+0000\] "[^"]*" [0-9]{{3}} ([0-9]+|-)( |\z)'
 
 
 def click_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -77,3 +80,29 @@ def ip_rule_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     rules = tagged.where(ok).drop("value")
     rejected = f.where(F.size("f") < 7).select("value").unionByName(tagged.where(~ok).select("value"))
     return rules, rejected
+
+
+def common_log_request(line: Column) -> Column:
+    """``(at, hour, status, bytes)`` of a common log line: its own time, that
+    time's full hour, the response status and size (``-`` is 0).
+
+    NULL unless the line reads ``[dd/Mon/yyyy:HH:mm:ss +0000] "request" status
+    bytes`` from its first bracket on, with a real time, and then ends or goes
+    on after a space.
+    """
+    start = F.instr(line, "[")
+
+    def part(offset: int, length: int) -> Column:
+        return F.substring(line, start + offset, F.lit(length))
+
+    month = F.array_position(F.array(*map(F.lit, MONTHS)), part(4, 3)).cast("int")
+    day = [part(8, 4).try_cast("int"), month, part(1, 2).try_cast("int"), part(13, 2).try_cast("int")]
+    second = part(19, 2).try_cast("int")
+    at = F.try_make_timestamp_ntz(*day, part(16, 2).try_cast("int"), second.cast("decimal(8,6)"))
+    hour = F.try_make_timestamp_ntz(*day, F.lit(0), F.lit(0).cast("decimal(8,6)"))
+    after = r'\] "[^"]*" ([0-9]{3}) ([0-9]+|-)'
+    size = F.regexp_extract(line, after, 2)
+    size = F.when(size == "-", 0).otherwise(size.try_cast("bigint"))
+    status = F.regexp_extract(line, after, 1).try_cast("int")
+    ok = line.rlike(_REQUEST) & at.isNotNull() & (second < 60) & size.isNotNull()
+    return F.when(ok, F.struct(at.alias("at"), hour.alias("hour"), status.alias("status"), size.alias("bytes")))

@@ -9,6 +9,7 @@ from tessera.functions.ipv4 import ipv4_number
 from tessera.functions.text import fields, java_split, text_lines
 from tessera.functions.times import epoch_micros, from_wall_micros
 from tessera.operators.interval_join import join_ranges
+from tessera.sources.logs import common_log_request
 
 
 def url_counts(lines: DataFrame) -> DataFrame:
@@ -46,6 +47,50 @@ def interval_word_counts(lines: DataFrame, seconds: int = 2, time_col: str = "ar
     return counts.select(start.alias("batch_start"), "word", "n")
 
 
+DAY = 86_400_000_000
+
+
+def distinct_requests(lines: DataFrame) -> DataFrame:
+    """Requests of a log stream ``(arrived, value)``, equal lines once, and the
+    lines set aside in ``rejected``: unreadable ones, and those that arrived
+    more than a day after their own time.
+
+    A line can be sent again until it is a day old, and is remembered as long.
+    That is measured by arrival, which a wrong clock in a line can't move
+    forward; so the stream has to come in the order of arrival, give or take a
+    day. Lines dated over a day ahead may be sent again for any time: they
+    aren't remembered but come as ``ahead``, told apart by ``status_totals``.
+    """
+    arrived = epoch_micros(F.col("arrived"))
+    rows = lines.select(F.timestamp_micros(arrived).alias("seen"), arrived.alias("arrived"), "value", common_log_request(F.col("value")).alias("r"))
+    age = F.col("arrived") - epoch_micros(F.col("r.at"))
+    rows = rows.select("seen", "value", "r", F.unhex(F.md5("value")).alias("line"), age.alias("age"))
+    usual = F.coalesce(F.col("age").between(-DAY, DAY), F.lit(False))
+    once = rows.where(usual).withWatermark("seen", "1 day").dropDuplicatesWithinWatermark(["line"])
+    request = ["r.hour", "r.status", "r.bytes"]
+    ahead = F.when(F.col("age") < 0, F.struct("line", F.col("r.bytes").alias("bytes")))
+    rejected = F.when(F.col("r").isNull() | (F.col("age") > 0), F.col("value"))
+    rest = rows.where(~usual)
+    none = F.lit(None)
+    return once.select(*request, none.cast("struct<line:binary,bytes:bigint>").alias("ahead"), none.cast("string").alias("rejected")).unionByName(
+        rest.select(*request, ahead.alias("ahead"), rejected.alias("rejected"))
+    )
+
+
+def status_partials(requests: DataFrame) -> DataFrame:
+    """One micro-batch of ``distinct_requests`` counted; rejected lines keep their text."""
+    count = F.count(F.lit(1)).alias("requests")
+    return requests.groupBy("hour", "status", "ahead", "rejected").agg(count, F.sum("bytes").alias("bytes"))
+
+
+def status_totals(partials: DataFrame) -> DataFrame:
+    """Requests and bytes per hour and status from the counts of all batches."""
+    counted = partials.where("rejected is null and ahead is null").select("hour", "status", "requests", "bytes")
+    ahead = partials.where("rejected is null and ahead is not null").select("hour", "status", "ahead").distinct()
+    each = ahead.select("hour", "status", F.lit(1).cast("bigint").alias("requests"), "ahead.bytes")
+    return counted.unionByName(each).groupBy("hour", "status").agg(F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+
+
 def region_counts(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Requests per region: field 0 of space-split lines as an IPv4
     address, looked up in the (static, broadcast) range rules."""

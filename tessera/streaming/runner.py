@@ -2,12 +2,15 @@
 
 Every micro-batch is written to ``<out>/batch_id=<n>``, overwriting, so a
 batch replayed after a failure replaces its own output instead of adding to
-it. Offsets and state live in the checkpoint folder, so a stopped query
+it. In ``complete`` mode each batch repeats all totals, so a run keeps its last
+two only: batches take turns at ``<out>/run=<start>/turn=<0 or 1>``, and while
+one is written the other can be read. Offsets and state live in the checkpoint folder, so a stopped query
 started again on the same folders resumes without loss or double counting.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,10 +31,16 @@ def start(
     is there and stops, otherwise batches run every ``interval``. Each batch
     is written as ``per_batch`` makes it, if given."""
     base = out_dir.rstrip("/")
+    run = time.time_ns()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = per_batch(batch) if per_batch else batch
-        rows.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+        if mode == "complete":
+            rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            path = f"{base}/run={run}/turn={batch_id % 2}"
+        else:
+            path = f"{base}/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if available_now:
@@ -60,10 +69,13 @@ def batches(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def latest_complete(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The result of the last batch of a ``complete``-mode query."""
+    """The result of the last batch of a ``complete``-mode query; if a restart
+    repeated that batch, of its last run."""
     b = batches(spark, out_dir)
-    last = b.agg(F.max("batch_id")).first()[0]
-    return b.where(F.col("batch_id") == last).drop("batch_id")
+    last = b.agg(F.max(F.struct("batch_id", "run")).alias("last")).first()["last"]
+    if last is not None:
+        b = b.where((F.col("batch_id") == last["batch_id"]) & (F.col("run") == last["run"]))
+    return b.drop("batch_id", "run", "turn")
 
 
 def latest_updates(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,19 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
 
 
-def kafka_values(spark: SparkSession, servers: str, topics: str) -> DataFrame:
-    """Message values of Kafka ``topics`` as text ``value``; keys dropped.
-    Needs the Kafka connector on the classpath."""
-    raw = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topics).load()
-    return raw.select(F.col("value").cast("string").alias("value"))
+def kafka_records(spark: SparkSession, servers: str, topics: Sequence[str], max_records: int | None = None) -> DataFrame:
+    """Records of the Kafka ``topics`` on the brokers ``servers``, from the
+    earliest on: key, value, topic, partition, offset and timestamp. Needs the
+    Kafka connector on the classpath."""
+    r = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", ",".join(topics))
+    r = r.option("startingOffsets", "earliest")
+    if max_records:
+        r = r.option("maxOffsetsPerTrigger", str(max_records))
+    return r.load()
+
+
+def topic_lines(records: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """Text lines ``value`` of the records of ``topics``, as a broker delivers
+    them or as a table keeps them; records without a value are left out."""
+    wanted = records.where(F.col("topic").isin(*topics) & F.col("value").isNotNull())
+    return wanted.select(F.decode("value", "UTF-8").alias("value"))
