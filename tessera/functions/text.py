@@ -64,6 +64,12 @@ def word_tokens(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-zA-Z0-9_]", -1), lambda t: t != "")
 
 
+def found_words(text: Column, pattern: str = r"\p{L}+") -> Column:
+    """Lower-cased words that match ``pattern``, in order; by default the
+    longest runs of letters of any script."""
+    return F.regexp_extract_all(F.lower(text), F.lit(pattern), F.lit(0))
+
+
 def line_words(text: Column) -> Column:
     """All words of a text: lines at ``\\n``, then single spaces, Java style."""
     return F.flatten(F.transform(text_lines(text), lambda line: java_split(line, " ")))

@@ -21,3 +21,9 @@ def url_host(url: Column) -> Column:
     no_user = F.substring_index(authority, "@", -1)
     host = F.regexp_replace(no_user, r":[0-9]+\z", "")
     return F.when(start > 0, host)
+
+
+def url_path(url: Column) -> Column:
+    """Path of a URL as written: what follows the host and port up to the first
+    ``?``, ``#`` or the end. Empty when the URL has no ``://``."""
+    return F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1)

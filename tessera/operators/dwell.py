@@ -9,6 +9,8 @@ as one partial-then-final aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,41 +59,79 @@ def dwell_seconds(events: DataFrame) -> DataFrame:
     )
 
 
-def paired_stays(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Individual stays: an enter immediately followed, in the phone's event
-    order (time, then leaves before enters, then station), by a leave at the
-    same station.
-
-    The next event is found with ``lead`` inside ``(phone, time bucket)``
-    windows, so one busy phone is spread over many tasks; the last event of
-    a bucket takes the first event of the phone's next non-empty bucket from
-    a small per-bucket table.
+def with_next(rows: DataFrame, group: str, order: Sequence[str], span: int = 3600) -> DataFrame:
+    """``rows`` with a struct ``next`` of the ``order`` columns of the row after
+    each in its group; ``order`` starts with a number and leaves no ties.
+
+    The next row is found inside windows of ``span`` along that number, so one
+    busy group is spread over many tasks; the last row of a window takes the
+    first one of the group's next non-empty window, however far away, from a
+    small table of first rows.
     """
-    ev = (
-        events.select("phone", "station", "time", "seconds", "is_enter")
-        .distinct()
-        .withColumn("bucket", F.floor(F.col("seconds") / bucket_seconds))
-        .withColumn("key", F.struct("seconds", "is_enter", "station", "time"))
-    )
-    order = Window.partitionBy("phone", "bucket").orderBy("seconds", "is_enter", "station", "time")
-    within = ev.withColumn("next", F.lead("key").over(order))
-    firsts = ev.groupBy("phone", "bucket").agg(F.min("key").alias("first"))
-    following = firsts.withColumn(
-        "next_first", F.lead("first").over(Window.partitionBy("phone").orderBy("bucket"))
-    ).select("phone", "bucket", "next_first")
-    joined = within.join(following, ["phone", "bucket"], "left").withColumn(
-        "next", F.coalesce("next", "next_first")
+    keyed = rows.withColumn("_span", F.floor(F.col(order[0]) / span)).withColumn("_key", F.struct(*order))
+    within = keyed.withColumn("next", F.lead("_key").over(Window.partitionBy(group, "_span").orderBy(*order)))
+    firsts = keyed.groupBy(group, "_span").agg(F.min("_key").alias("_first"))
+    after = F.lead("_first").over(Window.partitionBy(group).orderBy("_span"))
+    following = firsts.select(group, "_span", after.alias("_after"))
+    joined = within.join(following, [group, "_span"], "left").withColumn("next", F.coalesce("next", "_after"))
+    return joined.drop("_span", "_key", "_after")
+
+
+def station_stays(events: DataFrame, span: int = 3600) -> DataFrame:
+    """``(phone, station, entered, left, enter_time, leave_time)``: an enter
+    immediately followed, in the phone's event order (time, then leaves before
+    enters, then station), by a leave at the same station. ``entered`` and
+    ``left`` are seconds, the times stay packed."""
+    once = events.select("phone", "station", "time", "seconds", "is_enter").distinct()
+    paired = with_next(once, "phone", ["seconds", "is_enter", "station", "time"], span).where(
+        F.col("is_enter") & ~F.col("next.is_enter") & (F.col("next.station") == F.col("station"))
     )
-    stays = joined.where(
-        F.col("is_enter")
-        & ~F.col("next.is_enter")
-        & (F.col("next.station") == F.col("station"))
+    return paired.select(
+        "phone",
+        "station",
+        F.col("seconds").alias("entered"),
+        F.col("next.seconds").alias("left"),
+        F.col("time").alias("enter_time"),
+        F.col("next.time").alias("leave_time"),
     )
-    return stays.select(
+
+
+def paired_stays(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Individual stays with their wall-clock times and length in seconds."""
+    return station_stays(events, bucket_seconds).select(
         "phone",
         "station",
-        packed_timestamp(F.col("time")).alias("enter_time"),
-        packed_timestamp(F.col("next.time")).alias("leave_time"),
-        (F.col("next.seconds") - F.col("seconds")).cast("bigint").alias("seconds"),
+        packed_timestamp(F.col("enter_time")).alias("enter_time"),
+        packed_timestamp(F.col("leave_time")).alias("leave_time"),
+        (F.col("left") - F.col("entered")).cast("bigint").alias("seconds"),
     )
 
+
+def hourly_load(stays: DataFrame) -> DataFrame:
+    """``(station, hour, phones, phone_seconds, peak)`` of ``station_stays``,
+    with ``hour`` in hours since 1970.
+
+    The peak comes from a sweep over the moments at which phones come and go.
+    Those of one second are added up first, so that the sweep of an hour has
+    3600 steps at most, however many phones a station sees.
+    """
+    hours = F.sequence(F.floor(F.col("entered") / 3600), F.floor((F.col("left") - 1) / 3600))
+    parts = stays.where("left > entered").select("phone", "station", "entered", "left", F.explode(hours).alias("hour"))
+    start = F.greatest(F.col("entered") - F.col("hour") * 3600, F.lit(0))
+    end = F.least(F.col("left") - F.col("hour") * 3600, F.lit(3600))
+    parts = parts.select("phone", "station", "hour", start.alias("start"), end.alias("end"))
+    present = parts.groupBy("station", "hour", "phone").agg(F.sum(F.col("end") - F.col("start")).alias("seconds"))
+    load = present.groupBy("station", "hour").agg(F.count(F.lit(1)).alias("phones"), F.sum("seconds").alias("phone_seconds"))
+    come, go = F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))
+    moments = parts.select("station", "hour", F.inline(F.array(come, go))).groupBy("station", "hour", "at").agg(F.sum("change").alias("change"))
+    now = moments.withColumn("present", F.sum("change").over(Window.partitionBy("station", "hour").orderBy("at")))
+    return load.join(now.groupBy("station", "hour").agg(F.max("present").alias("peak")), ["station", "hour"])
+
+
+def station_moves(stays: DataFrame, span: int = 3600) -> DataFrame:
+    """``(phone, from_station, to_station, seconds)``: a phone's consecutive
+    stays at different stations, with the time from leaving to entering."""
+    linked = with_next(stays.select("phone", "station", "entered", "left"), "phone", ["entered", "left", "station"], span)
+    return linked.where(F.col("next.station") != F.col("station")).select(
+        "phone", F.col("station").alias("from_station"), F.col("next.station").alias("to_station"), (F.col("next.entered") - F.col("left")).alias("seconds")
+    )

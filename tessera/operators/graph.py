@@ -1,11 +1,11 @@
-"""Reachability over directed edge lists."""
+"""Reachability and groups over edge lists."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import shared_dir
+from tessera.session import materialize, shared_dir
 
 
 class RoundLimitReached(RuntimeError):
@@ -44,3 +44,35 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 def reach_counts(closure: DataFrame) -> DataFrame:
     """``(vertex, reach)``: distinct vertices reachable from each source."""
     return closure.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("reach"))
+
+
+def linked_groups(edges: DataFrame) -> DataFrame:
+    """``(vertex, group_id, size)``: vertices joined by edges in any direction,
+    under the smallest vertex of their group.
+
+    In each round every vertex picks the first of itself and its neighbours in
+    a random order, and all that pick the same one become one vertex. Vertices
+    fall to a fraction each round, also in a long chain, and those around a hub
+    merge at once. Picking is a partial minimum, and edges only get fewer, so
+    a hub never gathers its neighbours in one place. Afterwards the picks are
+    followed from the last round back to the first.
+    """
+    spark = edges.sparkSession
+    rest = materialize(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).distinct(), spark, "edges")
+    picks = []
+    while not rest.isEmpty():
+        order = lambda v: F.struct(F.xxhash64(v, F.lit(len(picks))), F.col(v).alias("vertex"))
+        ends = rest.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        first = ends.groupBy("a").agg(F.min(order("b")).alias("first")).select("a", F.least("first", order("a"))["vertex"].alias("pick"))
+        picks.append(materialize(first, spark, "picks"))
+        ahead, behind = picks[-1], picks[-1].withColumnsRenamed({"a": "b", "pick": "other"})
+        moved = rest.join(ahead, "a").join(behind, "b").where("pick != other")
+        rest = materialize(moved.select(F.least("pick", "other").alias("a"), F.greatest("pick", "other").alias("b")).distinct(), spark, "edges")
+    if not picks:
+        return edges.select(F.col("src").alias("vertex"), F.col("src").alias("group_id"), F.lit(0).cast("bigint").alias("size"))
+    last = picks.pop()
+    while picks:
+        onward = last.select(F.col("a").alias("pick"), F.col("pick").alias("end"))
+        last = materialize(picks.pop().join(onward, "pick", "left").select("a", F.coalesce("end", "pick").alias("pick")), spark, "picks")
+    groups = last.groupBy("pick").agg(F.min("a").alias("group_id"), F.count(F.lit(1)).alias("size"))
+    return last.join(groups, "pick").select(F.col("a").alias("vertex"), "group_id", "size")

@@ -45,3 +45,19 @@ def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 UNION_DISTINCT_SQL = """
 SELECT src, dst FROM links UNION SELECT dst AS src, src AS dst FROM links
 """
+
+
+def linked_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate groups of the graph, whatever the edges' direction."""
+    return graph.linked_groups(_links(spark, data_dir))
+
+
+LINKED_GROUPS_SQL = f"""
+WITH RECURSIVE e AS ({UNION_DISTINCT_SQL}),
+reached(vertex, other) AS (
+  SELECT src, src FROM e
+  UNION
+  SELECT vertex, dst FROM reached JOIN e ON other = src),
+g AS (SELECT vertex, min(other) AS group_id, count(*) AS size FROM reached GROUP BY vertex)
+SELECT vertex, group_id, CAST(size AS BIGINT) AS size FROM g
+"""

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from tessera.operators.dwell import (
     dwell_seconds,
     dwell_totals,
+    hourly_load,
     paired_stays,
     split_station_events,
+    station_moves,
+    station_stays,
 )
+from tessera.functions.times import from_wall_micros
 from tessera.operators.ranking import rank_within, top_within
 from tessera.operators.sketches import distinct_per_group
 from tessera.session import materialize, run_dir
@@ -158,6 +162,55 @@ FROM n WHERE is_enter AND NOT n_enter AND n_station = station
 """
 
 
+def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stays, written once for jobs that read them several times."""
+    return materialize(station_stays(station_events(spark, data_dir)), spark, "stays")
+
+
+def station_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy each station is in every clock hour: phones present, their
+    seconds of presence and the most phones at one moment."""
+    load = hourly_load(_stays(spark, data_dir))
+    hour_start = from_wall_micros(F.col("hour") * F.lit(3_600_000_000))
+    return load.select("station", hour_start.alias("hour_start"), "phones", "phone_seconds", "peak")
+
+
+STATION_HOURLY_LOAD_SQL = f"""
+WITH stays AS ({PHONE_STAYS_SQL}),
+parts AS (
+  SELECT phone, station, h AS hour_start, greatest(enter_time, h) AS a, least(leave_time, h + INTERVAL 1 HOUR) AS b
+  FROM (SELECT *, unnest(generate_series(date_trunc('hour', enter_time), leave_time - INTERVAL 1 SECOND, INTERVAL 1 HOUR)) AS h
+        FROM stays WHERE leave_time > enter_time)),
+moments AS (
+  SELECT m.station, m.hour_start, m.a, count(*) AS present
+  FROM (SELECT DISTINCT station, hour_start, a FROM parts) m
+  JOIN parts p ON p.station = m.station AND p.hour_start = m.hour_start AND p.a <= m.a AND p.b > m.a GROUP BY ALL),
+peaks AS (SELECT station, hour_start, max(present) AS peak FROM moments GROUP BY ALL)
+SELECT station, hour_start, CAST(count(DISTINCT phone) AS BIGINT) AS phones,
+       CAST(sum(epoch(b) - epoch(a)) AS BIGINT) AS phone_seconds, CAST(any_value(peak) AS BIGINT) AS peak
+FROM parts JOIN peaks USING (station, hour_start) GROUP BY station, hour_start
+"""
+
+
+def station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between stations: how many, by how many phones, and the mean
+    seconds on the way, for every origin and destination."""
+    moves = station_moves(_stays(spark, data_dir))
+    by_phone = moves.groupBy("from_station", "to_station", "phone").agg(F.count(F.lit(1)).alias("n"), F.sum("seconds").alias("seconds"))
+    total = by_phone.groupBy("from_station", "to_station").agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("phones"), F.sum("seconds").alias("seconds"))
+    return total.select("from_station", "to_station", "moves", "phones", (F.col("seconds") / F.col("moves")).alias("mean_seconds"))
+
+
+STATION_FLOWS_SQL = f"""
+WITH stays AS ({PHONE_STAYS_SQL}),
+n AS (SELECT *, lead(station) OVER w AS to_station, lead(enter_time) OVER w AS next_enter
+      FROM stays WINDOW w AS (PARTITION BY phone ORDER BY enter_time))
+SELECT station AS from_station, to_station, CAST(count(*) AS BIGINT) AS moves, CAST(count(DISTINCT phone) AS BIGINT) AS phones,
+       avg(epoch(next_enter) - epoch(leave_time)) AS mean_seconds
+FROM n WHERE to_station <> station GROUP BY station, to_station
+"""
+
+
 def approx_station_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct phones per station (exact for small stations)."""
     log = station_log(spark, data_dir).where(F.col("phone").isNotNull() & F.col("station").isNotNull())

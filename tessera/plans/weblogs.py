@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tessera.functions.text import fields
-from tessera.functions.urls import url_host
+from tessera.functions.text import fields, found_words
+from tessera.functions.urls import url_host, url_path
 from tessera.operators.ranking import top_within
 from tessera.operators.sketches import heavy_hitters
 from tessera.session import materialize, run_dir
@@ -198,3 +198,20 @@ h AS (SELECT {HOST_SQL} AS host,
 SELECT host, CAST(ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS clicks
 FROM h WHERE host IS NOT NULL AND ts IS NOT NULL GROUP BY host, CAST(ts AS DATE)
 """
+
+
+def host_path_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors of each host read about: clicks per word of the URL paths.
+    A click counts once for each word, and words are cut once per URL."""
+    hits = url_hits_of(read_lines(spark, data_dir, "click_log")).where("host is not null")
+    words = hits.select("host", "hits", F.explode(F.array_distinct(found_words(url_path(F.col("url"))))).alias("word"))
+    return words.groupBy("host", "word").agg(F.sum("hits").alias("clicks"))
+
+
+HOST_PATH_TERMS_SQL = f"""
+WITH {CLICK_URLS_SQL},
+w AS (SELECT {HOST_SQL} AS host,
+             unnest(list_distinct(regexp_extract_all(lower(regexp_extract(url, '://[^/?#]*([^?#]*)', 1)), '\\p{{L}}+'))) AS word
+      FROM urls WHERE instr(url, '://') > 0)
+SELECT host, word, CAST(count(*) AS BIGINT) AS clicks FROM w GROUP BY host, word
+"""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import java_split
+from tessera.functions.text import fields, java_split
 
 
 class UnreadableLine(ValueError):
@@ -48,3 +48,23 @@ def delimited_scan(
     if on_error == "drop":
         typed = typed.where(F.col("_ok"))
     return typed.drop("_ok")
+
+
+def delimited_records(lines: DataFrame, sep: str, columns: Sequence[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+    """Lines with exactly one field for each of ``columns`` (name, type), and
+    the lines set aside: ``(records, rejected)``.
+
+    Empty fields count. Text stays as it is; whole numbers may stand between
+    spaces. A line is also set aside if a field doesn't read as its type.
+    """
+    parts = fields(F.col("value"), sep)
+    ok, typed = F.size(parts) == len(columns), []
+    for i, (name, dtype) in enumerate(columns):
+        field = F.get(parts, i)
+        if dtype != "string":
+            number = F.trim(field)
+            field = F.when(number.rlike(r"^[+-]?[0-9]+\z"), number).try_cast(dtype)
+            ok = ok & field.isNotNull()
+        typed.append(field.alias(name))
+    tagged = lines.select("value", F.coalesce(ok, F.lit(False)).alias("_ok"), F.struct(*typed).alias("_fields"))
+    return tagged.where("_ok").select("_fields.*"), tagged.where("not _ok").select("value")

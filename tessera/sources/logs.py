@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.ipv4 import ipv4_number
 from tessera.functions.text import fields
 from tessera.functions.times import packed_text_timestamp
 from tessera.functions.urls import url_host
@@ -56,6 +57,16 @@ def access_field(lines: DataFrame, index: int, name: str, min_fields: int | None
     return lines.where(F.size(f) >= need).select(F.get(f, index).alias(name))
 
 
+def client_requests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Access lines with a real time and a valid address to ``(client, time)``,
+    the address as a number and the time as written; others are rejected."""
+    f = fields(F.col("value"), "|")
+    time, client = F.get(f, 0), ipv4_number(F.get(f, 1))
+    ok = packed_text_timestamp(time, millis=True).isNotNull() & client.isNotNull()
+    tagged = lines.select("value", client.alias("client"), time.alias("time"), F.coalesce(ok, F.lit(False)).alias("ok"))
+    return tagged.where("ok").select("client", "time"), tagged.where("not ok").select("value")
+
+
 def ip_rule_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """IP range rules ``start_ip|end_ip|start_num|end_num|...|province|city|
     district|isp|...`` to ``(lo, hi, region, city, isp)``.

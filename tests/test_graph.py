@@ -2,7 +2,7 @@ import collections
 
 import pytest
 
-from tessera.operators.graph import RoundLimitReached, transitive_closure
+from tessera.operators.graph import RoundLimitReached, linked_groups, transitive_closure
 from tessera.plans import graph
 from tests.oracle import assert_same
 
@@ -10,6 +10,7 @@ ORACLES = [
     ("transitive_closure", graph.transitive_closure, graph.TRANSITIVE_CLOSURE_SQL),
     ("reach_counts", graph.reach_counts, graph.REACH_COUNTS_SQL),
     ("union_distinct", graph.union_distinct, graph.UNION_DISTINCT_SQL),
+    ("linked_groups", graph.linked_groups, graph.LINKED_GROUPS_SQL),
 ]
 
 
@@ -55,3 +56,24 @@ def test_round_limit_raises(spark):
 def test_long_chain_closes(spark):
     df = spark.createDataFrame([(i, i + 1) for i in range(300)], "src long, dst long")
     assert transitive_closure(df).count() == 300 * 301 // 2
+
+
+def test_groups_of_a_chain_a_hub_and_loops(spark):
+    chain = [(i + i % 2, i + 1 - i % 2) for i in range(1000, 5000)]  # directions alternate
+    hub = [(9000, i) for i in range(10_000, 14_000)] + [(i, 9000) for i in range(14_000, 16_000)]
+    edges = chain + hub + [(7, 7), (8, 9), (9, 8), (8, 9), (-3, 8), (2**60, -(2**60))]
+    parent = {}
+
+    def root(v):
+        while parent.setdefault(v, v) != v:
+            parent[v] = v = parent[parent[v]]
+        return v
+
+    for a, b in edges:
+        a, b = sorted((root(a), root(b)))
+        parent[b] = a
+    sizes = collections.Counter(map(root, parent))
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = linked_groups(df).collect()
+    assert len(got) == len(parent) and {r.vertex: (r.group_id, r["size"]) for r in got} == {v: (root(v), sizes[root(v)]) for v in parent}
+    assert linked_groups(df.limit(0)).count() == 0

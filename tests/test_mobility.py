@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import mobility
-from tessera.operators.dwell import dwell_totals, paired_stays, split_station_events
+from tessera.operators.dwell import dwell_totals, hourly_load, paired_stays, split_station_events, station_moves, station_stays
 from tests.oracle import assert_same
 
 ORACLES = [
@@ -10,6 +10,8 @@ ORACLES = [
     ("rank_stations", mobility.rank_stations, mobility.RANK_STATIONS_SQL),
     ("top_stations", mobility.top_stations, mobility.TOP_STATIONS_SQL),
     ("phone_stays", mobility.phone_stays, mobility.PHONE_STAYS_SQL),
+    ("station_hourly_load", mobility.station_hourly_load, mobility.STATION_HOURLY_LOAD_SQL),
+    ("station_flows", mobility.station_flows, mobility.STATION_FLOWS_SQL),
 ]
 
 
@@ -117,3 +119,46 @@ def test_dwell_quantiles_are_near_rank(spark, request, which):
             target = max(1, math.ceil(q * n))
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_hourly_load_counts_every_second(spark):
+    """Against a count of who is present in each second, with stays over several hours and changes within one second."""
+    import random
+
+    r = random.Random(4)
+    rows, presence = [], {}
+    for phone in range(40):  # made-up stays, most of them at one busy station
+        t = r.randrange(3000)
+        while t < 12_000:
+            length, station = r.choice([1, 5, 600, 4000]), r.choice("AAAB")
+            for at, flag in ((t, "1"), (t + length, "0")):
+                rows.append((f"p{phone}", 20160305000000 + at // 3600 * 10000 + at // 60 % 60 * 100 + at % 60, station, flag))
+            for second in range(t, t + length):
+                presence.setdefault((station, second), set()).add(phone)
+            t += length + r.choice([1, 1800])
+    want = {}
+    for (station, second), phones in presence.items():
+        hour = want.setdefault((station, second // 3600), [set(), 0, 0])
+        hour[0] |= phones
+        hour[1] += len(phones)
+        hour[2] = max(hour[2], len(phones))
+    events, _ = split_station_events(_log(spark, rows))
+    first = 16865 * 24  # hours from 1970 to 5 March 2016
+    got = {(x.station, x.hour - first): (x.phones, x.phone_seconds, x.peak) for x in hourly_load(station_stays(events)).collect()}
+    assert got == {k: (len(p), seconds, peak) for k, (p, seconds, peak) in want.items()}
+
+
+def test_moves_over_gaps_and_unpaired_events(spark):
+    at = lambda day, time: int(f"201603{day:02}{time:06}")
+    rows = [
+        ("p", at(1, 80000), "A", "1"), ("p", at(1, 81000), "A", "0"),
+        ("p", at(1, 90000), "C", "1"), ("p", at(2, 90000), "D", "0"),  # neither is a stay
+        ("p", at(9, 80000), "B", "1"), ("p", at(9, 80500), "B", "0"),  # over a week later
+        ("p", at(9, 80500), "B", "1"), ("p", at(9, 80600), "B", "0"),  # the same station again: no move
+        ("p", at(9, 80600), "A", "1"), ("p", at(9, 80700), "A", "0"),
+        ("q", at(9, 80700), "A", "1"), ("q", at(9, 80800), "A", "0"),
+    ]
+    events, _ = split_station_events(_log(spark, rows))
+    for span in (60, 3600, 10**7):
+        moves = station_moves(station_stays(events, span), span).collect()
+        assert {(m.phone, m.from_station, m.to_station, m.seconds) for m in moves} == {("p", "A", "B", 8 * 86400 - 600), ("p", "B", "A", 0)}

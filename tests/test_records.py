@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.cells import export_ranges, upsert
+from tessera.operators.cells import apply_changes, cell_changes, export_ranges, upsert
 from tessera.plans import cells, members, people
 from tessera.sinks.cell_store import FileCellStore, write_partitions
 from tessera.sources.json_records import SCANNED_PERSON_SCHEMA, json_records, json_scan
@@ -26,6 +26,8 @@ ORACLES = [
     ("cells_upsert", cells.cells_upsert, cells.CELLS_UPSERT_SQL),
     ("cells_bulk_export", cells.cells_bulk_export, cells.CELLS_BULK_EXPORT_SQL),
     ("cells_store_writer", cells.cells_store_writer, cells.CELLS_STORE_WRITER_SQL),
+    ("cells_sync", cells.cells_sync, cells.CELLS_SYNC_SQL),
+    ("client_cells_bulk_load", cells.client_cells_bulk_load, cells.CLIENT_CELLS_BULK_LOAD_SQL),
 ]
 
 
@@ -191,3 +193,67 @@ def test_delimited_scan_error_modes(spark):
     comma = spark.createDataFrame([("Oda, 52",), ("Bren, 44",)], "value string")
     got = delimited_scan(comma, ",", [(0, "name", "string"), (1, "age", "int")]).collect()
     assert [(r.name, r.age) for r in got] == [("Oda", 52), ("Bren", 44)]
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_synced_cells_need_no_second_run(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    puts = cells.puts(spark, data_dir).where("family = 'f1'")
+    wanted = upsert(members.members_to_cells(spark, data_dir))
+    changes = cell_changes(upsert(puts), wanted)
+    assert {r.action for r in changes.select("action").distinct().collect()} == {"put", "delete"}
+    after = upsert(apply_changes(puts, changes))
+    assert cell_changes(after, wanted).isEmpty()
+    held = lambda df: {(bytes(r.rowkey), r.qualifier): bytes(r.value) for r in df.collect()}
+    assert held(after) == held(wanted)
+
+
+def test_cell_change_rules(spark):
+    """Values decide, not versions; a put wins over what is there, and later puts survive a delete."""
+    schema = "rowkey string, family string, qualifier string, value binary, version bigint"
+    cell = lambda q, value, version: ("1", "f1", q, value, version)
+    current = spark.createDataFrame([cell("same", b"a", 9), cell("newer", b"b", 9), cell("older", b"b", 2), cell("gone", b"", 5)], schema)
+    wanted = spark.createDataFrame([cell("same", b"a", 3), cell("newer", b"c", 3), cell("older", b"c", 3), cell("fresh", b"", 3)], schema)
+    changes = cell_changes(current, wanted)
+    got = {r.qualifier: (r.action, r.value, r.version) for r in changes.collect()}
+    assert got == {"newer": ("put", b"c", 10), "older": ("put", b"c", 3), "fresh": ("put", b"", 3), "gone": ("delete", None, 5)}
+    late = spark.createDataFrame([cell("gone", b"late", 6)], schema)
+    left = {r.qualifier: bytes(r.value) for r in upsert(apply_changes(current.unionByName(late), changes)).collect()}
+    assert left == {"same": b"a", "newer": b"c", "older": b"c", "fresh": b"", "gone": b"late"}
+
+
+def test_client_cells_are_in_address_order(spark, scratch):
+    from tessera.sources.logs import client_requests
+
+    addresses = ["9.0.0.1", "127.255.255.255", "128.0.0.0", "63.255.0.0", "64.0.0.0", "200.1.1.1", "1.2.3.04", "1.2.3.4", "10.0.0.1"]
+    lines = [f"201603010000000{i:02}|{a}|h" for i, a in enumerate(addresses)]
+    bad = ["20160301000000000|256.1.1.1|h", "20160301000000000|1.2.3|h", "20160230000000000|1.2.3.4|h", "20160301000000|1.2.3.4|h", "20160301000000000", ""]
+    df = spark.createDataFrame([(v,) for v in lines + bad], "value string")
+    df.write.parquet(f"{scratch}/access_log.parquet")
+    assert [r.value for r in client_requests(df)[1].collect()] == bad
+    out = f"{scratch}/cells"
+    rows = cells.client_cells_bulk_load(spark, scratch, out_dir=out).collect()
+    assert {tuple(r.rowkey) for r in rows} == {tuple(map(int, a.split("."))) for a in addresses}
+    assert all(r.range_id == r.rowkey[0] // 64 for r in rows) and {r.range_id for r in rows} == {0, 1, 2, 3}
+    assert {r.qualifier: bytes(r.value) for r in rows if bytes(r.rowkey) == bytes([1, 2, 3, 4])} == {"hits": b"2", "last_seen": b"20160301000000007"}
+    for name in os.listdir(out):
+        for file in os.listdir(f"{out}/{name}") if name.startswith("range_id") else []:
+            if file.endswith(".parquet"):
+                keys = [(bytes(r.rowkey), r.qualifier) for r in spark.read.parquet(f"{out}/{name}/{file}").coalesce(1).collect()]
+                assert keys == sorted(keys)
+
+
+def test_person_file_report(spark, scratch):
+    from tessera.plans import loading
+    from tessera.sources.delimited import delimited_records
+
+    # Persons made up for the test.
+    good = ["1,Ann,40,Oslo", " 7 , Bo ,+40 ,Oslo", "1,Ann,40,Oslo", "3,,17,Oslo", "4,Cy,18,oslo", "5,Di,90,"]
+    bad = ["6,Ed,40", "7,Flo,40,Oslo,x", "x,Gus,40,Oslo", "8,Hal,4.5,Oslo", "9,Ida,,Oslo", "", "1 0,Jo,40,Oslo"]
+    path = f"{scratch}/persons"
+    spark.createDataFrame([(v,) for v in good + bad], "value string").write.text(path)
+    persons, rejected = delimited_records(spark.read.text(path), ",", loading.PERSON_COLUMNS)
+    assert sorted(r.value for r in rejected.collect()) == sorted(bad)
+    assert (7, " Bo ", 40, "Oslo") in [tuple(r) for r in persons.collect()] and persons.count() == len(good)
+    report = {r.city: (r.adults, r.mean_age, r.oldest_id) for r in loading.report_person_file(spark, path, f"{scratch}/out").collect()}
+    assert report == {"Oslo": (3, 40.0, 1), "oslo": (1, 18.0, 4), "": (1, 90.0, 5)}

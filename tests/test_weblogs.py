@@ -22,6 +22,7 @@ ORACLES = [
     ("salted_rowkeys", geoip.salted_rowkeys, geoip.SALTED_ROWKEYS_SQL),
     ("region_hourly_hits", geoip.region_hourly_hits, geoip.REGION_HOURLY_HITS_SQL),
     ("host_daily_clicks", weblogs.host_daily_clicks, weblogs.HOST_DAILY_CLICKS_SQL),
+    ("host_path_terms", weblogs.host_path_terms, weblogs.HOST_PATH_TERMS_SQL),
 ]
 
 
@@ -152,3 +153,12 @@ def test_heavy_hitters_split_tasks(spark):
     assert abs(got["hot"] - 300) <= 2
     assert all(abs(got[k] - 14) <= 2 for k in got if k.startswith("k"))
     assert not any(k.startswith("rare") for k in got)
+
+
+def test_words_of_paths(spark, scratch):
+    urls = ["http://u@H.net:80/News/news-Été/été?later=1", "http://H.net/NEWS#old/news", "HTTPS://H.net", "H.net/none", "http://a/Ελλάδα/新闻2新闻_x%20y/http://b/z", "http://"]
+    lines = [(f"20160301000000\t{u}",) for u in [*urls, urls[0]]] + [("20160301000000",), ("",)]
+    spark.createDataFrame(lines, "value string").write.parquet(f"{scratch}/click_log.parquet")
+    got = {(r.host, r.word): r.clicks for r in weblogs.host_path_terms(spark, scratch).collect()}
+    a = dict.fromkeys([("a", w) for w in ("ελλάδα", "新闻", "x", "y", "http", "b", "z")], 1)
+    assert got == {("H.net", "news"): 3, ("H.net", "été"): 2, **a}
