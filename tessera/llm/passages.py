@@ -8,12 +8,18 @@ Equal windows have the same smallest hash among their short grams, the anchor.
 So a text falls into runs of windows around one anchor each, and windows with
 different anchors needn't be compared. The steps are:
 
-1. count the anchors, and mark those that occur more than once;
-2. cut the runs with marked anchors from the texts that have any;
-3. merge equal runs, so that many copies of a passage count once;
-4. gather the runs of each anchor in one place, the reference shards, and let
-   an exact matcher tell which windows of each run start earlier elsewhere;
-5. carry that back to the runs' texts and cut the texts.
+1. count the anchors;
+2. note the runs of anchors that occur more than once, with a hash of each
+   run's units instead of the text;
+3. merge equal runs: their windows are repeated in all places but the first;
+4. fetch the text of runs whose anchor has different ones, gather the runs of
+   each such anchor in one place, the reference shards, and let an exact matcher
+   tell which windows of each run start earlier elsewhere;
+5. carry that back to the places of all runs and cut the texts.
+
+The texts stay where they are until the last step: what a task must know about
+the anchors of its texts comes as a table of bits, of fixed size whatever their
+number. Some anchors share a bit, so a few runs are noted needlessly.
 
 A passage in very many different surroundings gives its anchors as many
 different runs. The runs of such frequent anchors aren't gathered: they are
@@ -35,7 +41,6 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +49,10 @@ from tessera.llm.common import row_key
 from tessera.session import materialize
 
 BUFFER = 2_000_000
-#: Anchors that occur more often aren't gathered in one place.
-FREQUENT = 1000
+#: Anchors with more different runs aren't gathered in one place.
+FREQUENT = 5000
+#: Bits of the tables of anchors that every task gets.
+BITS = 1 << 26
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
 LAST_ID = 2**63 - 1
@@ -97,25 +104,46 @@ def _hashes(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | s
     return _mixed((sums[ends] - sums[starts]) * _powers(INVERSE, len(values) + 1)[starts])
 
 
-def runs(data: np.ndarray, units: Units) -> tuple[np.ndarray, ...]:
-    """First window, number of windows and anchor of every run; the text's gram hashes and its units' bounds."""
-    starts, ends = units.bounds(data)
-    n = len(starts) - units.window + 1
-    if n <= 0:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0, np.uint64), starts, ends
-    values = _hashes(_RANDOM[data], starts, ends) if units.words else _RANDOM[data]
-    grams = _hashes(values, slice(len(values) - units.gram + 1), slice(units.gram, None))
-    least, width, goal = grams, 1, units.window - units.gram + 1
-    while width < goal:
-        step = min(width, goal - width)
-        least = np.minimum(least[step:], least[:-step])
-        width += step
-    # A new run begins where the first of the least grams changes, that is, where a lesser one
-    # comes in or it goes out itself: equal windows of one text then lie in different runs.
-    first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (grams[: n - 1] == least[:-1])])
-    sizes = np.diff(np.r_[first, n])
-    # The last bit is left free, to tell frequent anchors.
-    return first, sizes, least[first].view(np.int64) & -2, grams, starts, ends
+class Runs:
+    """The runs of one text: each one's ``first`` window, number of windows ``n`` and ``anchor``."""
+
+    def __init__(self, data: np.ndarray, units: Units) -> None:
+        self.units = units
+        self.starts, self.ends = units.bounds(data)
+        n = len(self.starts) - units.window + 1
+        if n <= 0:
+            self.first, self.n, self.anchor = np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.int64)
+            return
+        self.values = _hashes(_RANDOM[data], self.starts, self.ends) if units.words else _RANDOM[data]
+        self.grams = _hashes(self.values, slice(len(self.values) - units.gram + 1), slice(units.gram, None))
+        least, width, goal = self.grams, 1, units.window - units.gram + 1
+        while width < goal:
+            step = min(width, goal - width)
+            least = np.minimum(least[step:], least[:-step])
+            width += step
+        # A new run begins where the first of the least grams changes, that is, where a lesser one
+        # comes in or it goes out itself: equal windows of one text then lie in different runs.
+        self.first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (self.grams[: n - 1] == least[:-1])])
+        self.n = np.diff(np.r_[self.first, n])
+        # The last bit is left free, to tell frequent anchors.
+        self.anchor = least[self.first].view(np.int64) & -2
+
+    def keep(self, hit: np.ndarray) -> None:
+        self.first, self.n, self.anchor = self.first[hit], self.n[hit], self.anchor[hit]
+
+    def lead(self) -> np.ndarray:
+        """How far into each run its anchor starts."""
+        if not len(self.first):
+            return self.first
+        return np.lib.stride_tricks.sliding_window_view(self.grams, self.units.window - self.units.gram + 1)[self.first].argmin(axis=1)
+
+    def last(self) -> np.ndarray:
+        """The last unit of each run."""
+        return self.first + self.n + self.units.window - 2
+
+    def ids(self) -> np.ndarray:
+        """A hash of each run's units; runs of one anchor are told apart by it."""
+        return _hashes(self.values, self.first, self.last() + 1).view(np.int64) if len(self.first) else self.first
 
 
 def window_digests(run: bytes, units: Units) -> list[bytes]:
@@ -153,36 +181,68 @@ def _gathered(rows: Iterator[tuple[int, list[np.ndarray | list]]], schema: pa.Sc
 
 
 def _anchors(docs: DataFrame, units: Units) -> DataFrame:
-    """key, anchor and how often it occurs in the text."""
-    schema = pa.schema([("key", pa.int64()), ("anchor", pa.int64()), ("n", pa.int64())])
+    """anchor and how often it occurs in a text."""
+    schema = pa.schema([("anchor", pa.int64()), ("n", pa.int64())])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for b in batches:
-            for key, text in zip(b.column("key").to_pylist(), b.column("text")):
-                anchors, n = np.unique(runs(_bytes(text), units)[2], return_counts=True)
-                yield 24 * len(n), [np.full(len(n), key), anchors, n]
+            for text in b.column("text"):
+                anchors, n = np.unique(Runs(_bytes(text), units).anchor, return_counts=True)
+                yield 16 * len(n), [anchors, n]
+
+    return docs.select("text").mapInArrow(lambda batches: _gathered(found(batches), schema), "anchor long, n long")
+
+
+def _bits(anchors: DataFrame) -> np.ndarray:
+    """A table with the bits of all ``anchors`` set."""
+    bit = F.shiftright("anchor", 1).bitwiseAND(F.lit(BITS - 1))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    words = anchors.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
+    table = np.zeros(BITS // 64, np.int64)
+    table[words.column("at").to_numpy()] = words.column("bits").to_numpy()
+    return table
 
-    return docs.select("key", "text").mapInArrow(lambda batches: _gathered(found(batches), schema), "key long, anchor long, n long")
 
+def _has(table: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    bit = (anchors >> 1) & (BITS - 1)
+    return (table[bit >> 6] >> (bit & 63)) & 1 == 1
 
-def _cut(marked: DataFrame, units: Units) -> DataFrame:
-    """The runs with marked anchors: key, document order, start, n, anchor, its distance from the start and bytes."""
-    schema = pa.schema([(c, pa.int64()) for c in ("key", "doc", "start", "n", "anchor", "lead")] + [("run", pa.binary())])
+
+def _noted(rows: DataFrame, units: Units, repeated: np.ndarray) -> DataFrame:
+    """The runs whose anchor has a bit in ``repeated``, without their text."""
+    names = ["key", "doc", "start", "n", "anchor", "id"]
+    schema = pa.schema([(c, pa.int64()) for c in names])
+    shared = rows.sparkSession.sparkContext.broadcast(repeated)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for b in batches:
-            for key, doc, marks, text in zip(b.column("key").to_pylist(), b.column("doc").to_pylist(), b.column("anchors"), b.column("text")):
+            for key, doc, text in zip(b.column("key").to_pylist(), b.column("doc").to_pylist(), b.column("text")):
+                runs = Runs(_bytes(text), units)
+                runs.keep(_has(shared.value, runs.anchor))
+                n = len(runs.first)
+                yield 48 * n, [np.full(n, key), np.full(n, doc), runs.first, runs.n, runs.anchor, runs.ids()]
+
+    return rows.select("key", "doc", "text").mapInArrow(lambda batches: _gathered(found(batches), schema), ", ".join(f"{c} long" for c in names))
+
+
+def _fetched(rows: DataFrame, units: Units, unlike: np.ndarray, frequent: np.ndarray) -> DataFrame:
+    """The different runs with their text and first place, of anchors with a bit in ``unlike``."""
+    schema = pa.schema([(c, pa.int64()) for c in ("id", "anchor", "doc", "start", "lead")] + [("run", pa.binary())])
+    shared = rows.sparkSession.sparkContext.broadcast((unlike, frequent))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for b in batches:
+            for doc, text in zip(b.column("doc").to_pylist(), b.column("text")):
                 data = _bytes(text)
-                first, n, anchor, grams, starts, ends = runs(data, units)
-                marks = marks.values.to_numpy()
-                anchor = anchor | np.isin(anchor | 1, marks)
-                hit = np.isin(anchor, marks)
-                first, n, anchor, raw = first[hit], n[hit], anchor[hit], data.tobytes()
-                lead = np.lib.stride_tricks.sliding_window_view(grams, units.window - units.gram + 1)[first].argmin(axis=1)
-                slices = [raw[a:z] for a, z in zip(starts[first].tolist(), ends[first + n + units.window - 2].tolist())]
-                yield sum(map(len, slices)) + 40 * len(n), [np.full(len(n), key), np.full(len(n), doc), first, n, anchor, lead, slices]
+                runs = Runs(data, units)
+                runs.keep(_has(shared.value[0], runs.anchor))
+                raw = data.tobytes()
+                slices = [raw[a:z] for a, z in zip(runs.starts[runs.first].tolist(), runs.ends[runs.last()].tolist())] if len(runs.first) else []
+                anchor = runs.anchor | _has(shared.value[1], runs.anchor)
+                yield sum(map(len, slices)) + 40 * len(slices), [runs.ids(), anchor, np.full(len(slices), doc), runs.first, runs.lead(), slices]
 
-    return marked.mapInArrow(lambda batches: _gathered(found(batches), schema), "key long, doc long, start long, n long, anchor long, lead long, run binary")
+    cut = rows.select("doc", "text").mapInArrow(lambda batches: _gathered(found(batches), schema), "id long, anchor long, doc long, start long, lead long, run binary")
+    return cut.groupBy("anchor", "id").agg(F.min(F.struct("doc", "start", "lead", "run")).alias("first")).select("anchor", "id", "first.*")
 
 
 def _matched(merged: DataFrame, units: Units, matcher: Matcher) -> DataFrame:
@@ -201,8 +261,8 @@ def _matched(merged: DataFrame, units: Units, matcher: Matcher) -> DataFrame:
             out.append([{"from": a, "n": z - a} for a, z in zip(edges[::2].tolist(), edges[1::2].tolist())])
         ids, anchors, docs, starts, runs, _ = zip(*rows, *alone)
         windows = pa.array([window_digests(run, units) if anchor & 1 else None for anchor, run in zip(anchors, runs)], pa.list_(pa.binary()))
-        columns = [pa.array(ids), pa.array(docs), pa.array(starts), pa.array(out + [[]] * len(alone), spans), windows]
-        return pa.RecordBatch.from_arrays(columns, ["id", "first_doc", "first_start", "spans", "windows"])
+        columns = [pa.array([a & -2 for a in anchors]), pa.array(ids), pa.array(docs), pa.array(starts), pa.array(out + [[]] * len(alone), spans), windows]
+        return pa.RecordBatch.from_arrays(columns, ["anchor", "id", "first_doc", "first_start", "spans", "windows"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, alone, size = [], [], 0
@@ -219,16 +279,16 @@ def _matched(merged: DataFrame, units: Units, matcher: Matcher) -> DataFrame:
             yield judged(shard, alone)
 
     dealt = merged.repartition(F.when(F.col("anchor") % 2 == 0, F.col("anchor")).otherwise(F.col("id"))).sortWithinPartitions("anchor")
-    return dealt.mapInArrow(run, "id long, first_doc long, first_start long, spans array<struct<from:long,n:long>>, windows array<binary>")
+    return dealt.mapInArrow(run, "anchor long, id long, first_doc long, first_start long, spans array<struct<from:long,n:long>>, windows array<binary>")
 
 
 def _by_window(judged: DataFrame) -> DataFrame:
-    """id, place and repeated ``spans`` of the runs of frequent anchors.
+    """anchor, id, place and repeated ``spans`` of the runs of frequent anchors.
 
     Only the first place of each different window is carried back to its run;
     all other windows of the run are repeated.
     """
-    run = ["id", "first_doc", "first_start", "n"]
+    run = ["anchor", "id", "first_doc", "first_start", "n"]
     runs = judged.where("windows is not null").withColumn("n", F.size("windows"))
     each = runs.select(*run, F.posexplode("windows").alias("from", "window"))
     each = each.withColumn("place", _place(F.col("first_doc"), F.col("first_start") + F.col("from")))
@@ -238,7 +298,7 @@ def _by_window(judged: DataFrame) -> DataFrame:
     marked = runs.select(*run, F.lit(None).cast("int").alias("from")).union(first).groupBy(*run).agg(F.collect_list("from").alias("fresh"))
     again = F.array_except(F.sequence(F.lit(0), F.col("n") - 1), "fresh")
     spans = F.transform(again, lambda i: F.struct(i.cast("long").alias("from"), F.lit(1).cast("long").alias("n")))
-    return marked.select("id", "first_doc", "first_start", spans.alias("spans"))
+    return marked.select("anchor", "id", "first_doc", "first_start", spans.alias("spans"))
 
 
 RESULT = "doc_id long, n_units long, n_removed long, n_spans long, kept_sha256 string, kept binary"
@@ -263,55 +323,44 @@ def _rest(data: np.ndarray, spans: list[dict], units: Units, with_text: bool) ->
     return len(starts), int(gone.sum()), n_spans, hashlib.sha256(kept).hexdigest(), kept if with_text else None
 
 
-def _digest(docs: DataFrame, units: Units, with_text: bool, hold: bool = False) -> DataFrame:
-    """The result of every row, without its ``spans`` of windows.
-
-    With ``hold``, rows that have ``anchors`` are handed on as they are, to be judged later.
-    """
+def _digest(docs: DataFrame, units: Units, with_text: bool) -> DataFrame:
+    """The result of every row, without its ``spans`` of windows."""
     schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "n_units", "n_removed", "n_spans")] + [("kept_sha256", pa.string()), ("kept", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            marks = b.column("anchors").is_valid().to_pylist() if hold else [False] * b.num_rows
             out = [
-                (doc_id, *([None] * 5 if held else _rest(_bytes(text), spans.as_py() or [], units, with_text)))
-                for doc_id, text, spans, held in zip(b.column("doc_id").to_pylist(), b.column("text"), b.column("spans"), marks)
+                (doc_id, *_rest(_bytes(text), spans.as_py() or [], units, with_text))
+                for doc_id, text, spans in zip(b.column("doc_id").to_pylist(), b.column("text"), b.column("spans"))
             ]
             columns = [pa.array(c, f.type) for c, f in zip(zip(*out) if out else [()] * 6, schema)]
-            names = schema.names
-            if hold:
-                text = pc.if_else(pa.array(marks, pa.bool_()), b.column("text"), None)
-                columns, names = [*columns, b.column("key"), text, b.column("anchors")], [*names, "key", "text", "anchors"]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return docs.mapInArrow(run, RESULT + ", key long, text string, anchors array<long>" * hold)
+    return docs.select("doc_id", "text", "spans").mapInArrow(run, RESULT)
 
 
 def remove_repeats(docs: DataFrame, units: Units, matcher: Matcher, with_text: bool = True, frequent: int = FREQUENT) -> DataFrame:
     """doc_id, n_units, n_removed, n_spans, kept_sha256 and the ``kept`` bytes of every row."""
     spark = docs.sparkSession
     doc_id = F.col("doc_id").cast("long")
-    rows = docs.select(doc_id.alias("doc_id"), "text", row_key(doc_id, F.col("text")).alias("key"))
-    found = _anchors(rows, units)
-    often = found.groupBy("anchor").agg(F.sum("n").alias("times")).where("times > 1")
-    mark = F.col("anchor") + (F.col("times") > frequent).cast("long")
-    marks = found.join(often.select("anchor", mark.alias("mark")), "anchor").groupBy("key").agg(F.collect_set("mark").alias("anchors"))
-    joined = rows.join(marks, "key", "left").withColumn("spans", F.lit(None).cast("array<struct<start:long,n:long>>"))
-    first = materialize(_digest(joined, units, with_text, hold=True), spark, "marked-texts")
-    held = first.where(F.col("anchors").isNotNull())
-    marked = held.select("key", F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"), "anchors", "text")
-    cut = _cut(marked, units).withColumn("id", F.xxhash64("anchor", "run"))
-    merged = cut.groupBy("id", "anchor", "lead", "run").agg(F.min(_place(F.col("doc"), F.col("start"))).alias("place"))
-    doc = F.floor(F.col("place") / F.lit(2**32)).cast("long")
-    merged = merged.select("id", "anchor", "lead", "run", doc.alias("doc"), (F.col("place") - _place(doc, F.lit(0))).cast("long").alias("start"))
-    judged = materialize(_matched(merged, units, matcher), spark, "judged-runs")
-    judged = judged.where("windows is null").drop("windows").union(_by_window(judged))
+    rows = docs.select(doc_id.alias("doc_id"), "text", row_key(doc_id, F.col("text")).alias("key"), F.coalesce(doc_id, F.lit(LAST_ID)).alias("doc"))
+    repeated = _bits(_anchors(rows, units).groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"))
+    noted = materialize(_noted(rows, units, repeated), spark, "noted-runs")
+    run = ["anchor", "id"]
+    merged = materialize(noted.groupBy(*run).agg(F.min(_place(F.col("doc"), F.col("start"))).alias("place")), spark, "different-runs")
+    kinds = merged.groupBy("anchor").agg(F.count("*").alias("n"))
+    fetched = _fetched(rows, units, _bits(kinds.where("n > 1")), _bits(kinds.where(F.col("n") > frequent)))
+    judged = materialize(_matched(fetched, units, matcher), spark, "judged-runs")
+    matched = judged.where("windows is null").drop("windows").union(_by_window(judged))
+    first_doc = F.floor(F.col("place") / F.lit(2**32)).cast("long")
+    first_start = (F.col("place") - _place(first_doc, F.lit(0))).cast("long")
+    # Runs that are alone with their anchor repeat nothing but themselves.
+    alone = merged.join(judged.select(*run), run, "left_anti").select(*run, first_doc.alias("first_doc"), first_start.alias("first_start"), F.lit(None).cast(dict(matched.dtypes)["spans"]).alias("spans"))
     earliest = (F.col("doc") == F.col("first_doc")) & (F.col("start") == F.col("first_start"))
     shifted = F.transform("spans", lambda s: F.struct((F.col("start") + s["from"]).alias("start"), s["n"].alias("n")))
     spans = (
-        cut.select("key", "doc", "start", "n", "id").join(judged, "id")
+        noted.join(matched.union(alone), run)
         .select("key", F.explode(F.when(earliest, shifted).otherwise(F.array(F.struct("start", "n")))).alias("span"))
         .groupBy("key").agg(F.collect_list("span").alias("spans"))
     )
-    judged_later = _digest(held.select("doc_id", "key", "text").join(spans, "key", "left").select("doc_id", "text", "spans"), units, with_text)
-    return first.where(F.col("anchors").isNull()).select(judged_later.columns).union(judged_later)
+    return _digest(rows.join(spans, "key", "left"), units, with_text)
