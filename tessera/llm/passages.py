@@ -34,6 +34,7 @@ the first window, also if rows share a doc_id but not a text.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -97,11 +98,16 @@ def _powers(factor: int, n: int) -> np.ndarray:
     return _table(factor, 1 << max(16, n.bit_length()))[:n]
 
 
-def _hashes(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-    """Polynomial hashes of the slices of ``values``."""
+def _sums(values: np.ndarray) -> np.ndarray:
+    """What the polynomial hashes of all slices of ``values`` are made from."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers(FACTOR, len(values)), out=sums[1:])
-    return _mixed((sums[ends] - sums[starts]) * _powers(INVERSE, len(values) + 1)[starts])
+    return sums
+
+
+def _hashes(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """Polynomial hashes of the slices from ``starts`` to ``ends``."""
+    return _mixed((sums[ends] - sums[starts]) * _powers(INVERSE, len(sums))[starts])
 
 
 class Runs:
@@ -114,8 +120,10 @@ class Runs:
         if n <= 0:
             self.first, self.n, self.anchor = np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.int64)
             return
-        self.values = _hashes(_RANDOM[data], self.starts, self.ends) if units.words else _RANDOM[data]
-        self.grams = _hashes(self.values, slice(len(self.values) - units.gram + 1), slice(units.gram, None))
+        self.sums = _sums(_RANDOM[data])
+        if units.words:
+            self.sums = _sums(_hashes(self.sums, self.starts, self.ends))
+        self.grams = _hashes(self.sums, slice(len(self.starts) - units.gram + 1), slice(units.gram, None))
         least, width, goal = self.grams, 1, units.window - units.gram + 1
         while width < goal:
             step = min(width, goal - width)
@@ -143,7 +151,7 @@ class Runs:
 
     def ids(self) -> np.ndarray:
         """A hash of each run's units; runs of one anchor are told apart by it."""
-        return _hashes(self.values, self.first, self.last() + 1).view(np.int64) if len(self.first) else self.first
+        return _hashes(self.sums, self.first, self.last() + 1).view(np.int64) if len(self.first) else self.first
 
 
 def window_digests(run: bytes, units: Units) -> list[bytes]:
@@ -245,6 +253,24 @@ def _fetched(rows: DataFrame, units: Units, unlike: np.ndarray, frequent: np.nda
     return cut.groupBy("anchor", "id").agg(F.min(F.struct("doc", "start", "lead", "run")).alias("first")).select("anchor", "id", "first.*")
 
 
+def _related(group: list[tuple], units: Units) -> tuple[list[tuple], list[tuple]]:
+    """The runs of one anchor that may share a window with another one, and those that can't.
+
+    A window reaches half of its other units at least to the left or to the right of the anchor.
+    """
+    if len(group) == 1:
+        return [], group
+    half = (units.window - units.gram + 1) // 2
+    sides = []
+    for row in group:
+        run, lead = row[4].split() if units.words else row[4], row[5]
+        left, right = run[max(0, lead - half) : lead + units.gram], run[lead : lead + units.gram + half]
+        sides.append([(side, b" ".join(part) if units.words else part) for side, part in enumerate((left, right)) if len(part) == units.gram + half])
+    seen = Counter(side for both in sides for side in both)
+    shared = [any(seen[side] > 1 for side in both) for both in sides]
+    return [r for r, s in zip(group, shared) if s], [r for r, s in zip(group, shared) if not s]
+
+
 def _matched(merged: DataFrame, units: Units, matcher: Matcher) -> DataFrame:
     """For each merged run the repeated stretches of windows, from its own start.
 
@@ -268,10 +294,10 @@ def _matched(merged: DataFrame, units: Units, matcher: Matcher) -> DataFrame:
         shard, alone, size = [], [], 0
         stream = (r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("id", "anchor", "doc", "start", "run", "lead"))))
         for _, group in groupby(stream, key=lambda r: (r[1], r[0] if r[1] & 1 else 0)):
-            group = list(group)
-            # The windows of a single run all differ: there is nothing to match.
-            (shard if len(group) > 1 else alone).extend(group)
-            size += sum(len(r[4]) for r in group) if len(group) > 1 else 40 + (group[0][1] & 1) * 16 * len(group[0][4])
+            related, single = _related(list(group), units)
+            shard.extend(related)
+            alone.extend(single)
+            size += sum(len(r[4]) for r in related) + sum(40 + (r[1] & 1) * 16 * len(r[4]) for r in single)
             if size > units.shard:
                 yield judged(shard, alone)
                 shard, alone, size = [], [], 0
@@ -304,22 +330,21 @@ def _by_window(judged: DataFrame) -> DataFrame:
 RESULT = "doc_id long, n_units long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
 
-def _rest(data: np.ndarray, spans: list[dict], units: Units, with_text: bool) -> tuple:
-    """What is left of one text after removing ``spans`` of windows."""
+def _rest(data: np.ndarray, first: np.ndarray, n: np.ndarray, units: Units, with_text: bool) -> tuple:
+    """What is left of one text after removing ``n`` windows from each ``first`` one on."""
+    raw = data.tobytes()
+    if not len(first):
+        words = raw.split() if units.words else raw
+        kept = b" ".join(words) if units.words else raw
+        return len(words), 0, 0, hashlib.sha256(kept).hexdigest(), kept if with_text else None
     starts, ends = units.bounds(data)
-    change = np.zeros(len(starts) + 1, np.int64)
-    for s in spans:
-        change[s["start"]] += 1
-        change[s["start"] + s["n"] + units.window - 1] -= 1
+    change = np.bincount(first, minlength=len(starts) + 1) - np.bincount(first + n + units.window - 1, minlength=len(starts) + 1)
     gone = np.cumsum(change[:-1]) > 0
-    raw = data.tobytes()
-    if not units.words:
-        kept = data[~gone].tobytes() if spans else raw
-    elif spans:
+    if units.words:
         kept = b" ".join([raw[a:z] for a, z in zip(starts[~gone].tolist(), ends[~gone].tolist())])
     else:
-        kept = b" ".join(raw.split())
-    n_spans = int((np.diff(np.r_[False, gone].astype(np.int8)) == 1).sum())
+        kept = data[~gone].tobytes()
+    n_spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
     return len(starts), int(gone.sum()), n_spans, hashlib.sha256(kept).hexdigest(), kept if with_text else None
 
 
@@ -329,9 +354,12 @@ def _digest(docs: DataFrame, units: Units, with_text: bool) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
+            spans = b.column("spans")
+            first, n = (c.to_numpy() for c in spans.flatten().flatten())
+            to = np.cumsum(spans.value_lengths().fill_null(0).to_numpy())
             out = [
-                (doc_id, *_rest(_bytes(text), spans.as_py() or [], units, with_text))
-                for doc_id, text, spans in zip(b.column("doc_id").to_pylist(), b.column("text"), b.column("spans"))
+                (doc_id, *_rest(_bytes(text), first[a:z], n[a:z], units, with_text))
+                for doc_id, text, a, z in zip(b.column("doc_id").to_pylist(), b.column("text"), np.r_[0, to[:-1]].tolist(), to.tolist())
             ]
             columns = [pa.array(c, f.type) for c, f in zip(zip(*out) if out else [()] * 6, schema)]
             yield pa.RecordBatch.from_arrays(columns, schema.names)

@@ -23,27 +23,35 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.llm.passages import Units, remove_repeats
 from tessera.sources.tables import read_table
 
-BYTES = Units(words=False, window=100, gram=32, shard=2_000_000)
+BYTES = Units(words=False, window=100, gram=32, shard=250_000)
 #: Ends a run; no UTF-8 text holds this byte.
 END = 0xFF
 
 
 def sorted_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes in the order of their first ``depth`` bytes at least, by prefix doubling."""
+    """Starts of all suffixes in the order of their first ``depth`` bytes at least.
+
+    Ranks by a number of first bytes are put side by side, as many as fit into 63
+    bits, and so give the ranks by several times that number.
+    """
     n = len(data)
     padded = np.r_[data, np.zeros(8, np.uint8)].astype(np.uint64)
     key = np.zeros(n, np.uint64)
     for i in range(8):
         key = (key << np.uint64(8)) | padded[i : i + n]
-    width = 8
+    width, bits = 8, n.bit_length()
     while True:
-        order = np.argsort(key, kind="stable")
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.r_[True, np.diff(key[order]) != 0])
+        order = np.argsort(key)
+        ordered = key[order]
+        rank = np.empty(n, np.int64)
+        rank[order] = np.cumsum(np.r_[True, ordered[1:] != ordered[:-1]])
         if width >= depth or rank[order[-1]] == n:
             return order
-        key = (rank << np.uint64(32)) | np.r_[rank[width:], np.zeros(min(width, n), np.uint64)][:n]
-        width *= 2
+        key = rank.copy()
+        for i in range(width, width * (63 // bits), width):
+            key <<= bits
+            key[: max(0, n - i)] |= rank[i:]
+        width *= 63 // bits
 
 
 def short_prefixes(before: np.ndarray, least: int) -> np.ndarray:
@@ -52,16 +60,16 @@ def short_prefixes(before: np.ndarray, least: int) -> np.ndarray:
     ``before`` is the transform: the byte before each suffix in sorted order.
     """
     n = len(before)
-    by_byte = np.argsort(before, kind="stable")
-    back = np.empty(n, np.int64)  # where the suffix one byte longer stands
+    by_byte = np.argsort(before, kind="stable").astype(np.int32)
+    back = np.empty(n, np.int32)  # where the suffix one byte longer stands
     back[by_byte] = np.arange(n)
     same = before[by_byte][1:] == before[by_byte][:-1]
-    after, prior = np.full(n, n), np.full(n, -1)  # next and last place with the same byte
+    after, prior = np.full(n, n, np.int32), np.full(n, -1, np.int32)  # next and last place with the same byte
     after[by_byte[:-1][same]] = by_byte[1:][same]
     prior[by_byte[1:][same]] = by_byte[:-1][same]
     known = np.zeros(n + 1, bool)
     known[[0, n]] = True
-    lows, highs = np.array([0]), np.array([n - 1])
+    lows, highs = np.array([0], np.int32), np.array([n - 1], np.int32)
     for _ in range(least):
         sizes = highs - lows + 1
         at = np.arange(sizes.sum()) + np.repeat(lows - (np.cumsum(sizes) - sizes), sizes)
