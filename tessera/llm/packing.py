@@ -43,7 +43,8 @@ class WordEncoder:
 
     The vocabulary ignores case and never joins characters across white space,
     so each word is encoded once and remembered. A comma or full stop after a
-    letter is a token of its own.
+    letter is a token of its own; what counts is the letter in lower case, as some
+    letters end in another mark there.
     """
 
     def __init__(self, path: str) -> None:
@@ -71,7 +72,7 @@ class WordEncoder:
         return [raw[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:])]
 
     def learn(self, words: list[str]) -> None:
-        split = {w: (w[:-1], w[-1]) if w[-1:] in self.marks and w[-2:-1].isalpha() else (w, "") for w in words}
+        split = {w: (w[:-1], w[-1]) if w[-1:] in self.marks and w[-2:-1].lower()[-1:].isalpha() else (w, "") for w in words}
         if len(self.known) + len(split) > REMEMBERED:
             self.known.clear()
         if len(self.bare) + len(split) > REMEMBERED:

@@ -56,13 +56,34 @@ SITE_RULES = (
 )
 #: Words that mark a gambling site as a whole part of its host name, the last one included.
 GAMBLING_WORDS = ("casino", "bet", "bets", "betting", "poker")
+#: Words that mark adult sites alike.
+ADULT_WORDS = ("porn", "xxx", "sex")
+#: Hosts made for search engines, by two neighbouring words.
+FARM_WORDS = (("spam", "farm"), ("link", "farm"), ("seo", "links"), ("free", "backlinks"))
+#: Pages without prose by parts of their path, one after the other.
+DULL_PATHS = {
+    "login pages": (("wp", "login", "php"), ("account", "login"), ("user", "login")),
+    "registration pages": (("user", "register"), ("account", "register"), ("sign", "up")),
+    "search results": (("search", "results"), ("search", "page")),
+    "listings": (("tag", "page"), ("category", "page"), ("author", "page")),
+    "legal notices": (("privacy", "policy"), ("cookie", "policy"), ("terms", "of", "service"), ("terms", "of", "use")),
+    "scripts": (("cgi", "bin"), ("wp", "admin"), ("wp", "json")),
+}
 #: Pages without prose, wherever they are.
 PATTERN_RULES = (
     *(UrlRule("login pages", "block", f"/(?i:{w})(?:[/.]|$)", (w,)) for w in ("login", "signin")),
     # Filed under the cart alone, as checkout may be the start of a longer token.
     *(UrlRule("shopping carts", "block", f"/(?i:{w})/(?i:checkout)", (w,)) for w in ("cart", "basket")),
-    UrlRule("gambling", "block", r"(?:^|[.\-])casino(?:[.\-]|$)[^/]*", ("casino",)),
     *(UrlRule("gambling", "block", rf"^(?:[^/]*[.\-])?{w}(?:[.\-:/]|$)", (w,)) for w in GAMBLING_WORDS),
+    *(UrlRule("adult sites", "block", rf"^(?:[^/]*[.\-])?{w}(?:[.\-:/]|$)", (w,)) for w in ADULT_WORDS),
+    # Schools for adults have the word in their names, too.
+    UrlRule("adult sites", "block", r"^(?:[^/]*[.\-])?adult[.\-](?!ed|learn|litera|school)", ("adult",)),
+    *(UrlRule("link farms", "block", rf"^(?:[^/]*[.\-])?{a}-{b}s?[.\-]", (a,)) for a, b in FARM_WORDS),
+    *(
+        # One other part may stand between two words, such as the tag in /tag/news/page/2.
+        UrlRule(name, "block", f"/(?i:{'(?:[-_./]|/[^/]+/)'.join(words)})(?:[-_./]|$)", words)
+        for name, paths in DULL_PATHS.items() for words in paths
+    ),
     # Not as the last part of a host: .ad is a country.
     *(UrlRule("advertising hosts", "block", rf"^(?:[^/]*[.\-])?{w}[.\-]", (w,)) for w in ("ad", "ads")),
 )
