@@ -107,6 +107,31 @@ def paired_stays(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     )
 
 
+def stay_hours(stays: DataFrame) -> DataFrame:
+    """``(phone, station, hour, start, end)``: ``station_stays`` cut at full
+    hours, with ``hour`` in hours since 1970 and seconds within it."""
+    hours = F.sequence(F.floor(F.col("entered") / 3600), F.floor((F.col("left") - 1) / 3600))
+    parts = stays.where("left > entered").select("phone", "station", "entered", "left", F.explode(hours).alias("hour"))
+    start = F.greatest(F.col("entered") - F.col("hour") * 3600, F.lit(0))
+    end = F.least(F.col("left") - F.col("hour") * 3600, F.lit(3600))
+    return parts.select("phone", "station", "hour", start.alias("start"), end.alias("end"))
+
+
+def homes_and_workplaces(stays: DataFrame) -> DataFrame:
+    """``(phone, home, workplace)``: where each phone stays longest between 22
+    and 6 o'clock, and between 9 and 17 o'clock from Monday to Friday. NULL
+    without such a stay; of equals the lowest station."""
+    hour = F.pmod(F.col("hour"), F.lit(24))
+    monday_first = F.pmod(F.floor(F.col("hour") / 24) + 3, F.lit(7))  # 1970 began on a Thursday
+    night = (hour >= 22) | (hour < 6)
+    work = hour.between(9, 16) & (monday_first < 5)
+    length = F.col("end") - F.col("start")
+    parts = stay_hours(stays).where(night | work)
+    spent = parts.groupBy("phone", "station").agg(F.sum(F.when(night, length)).alias("night"), F.sum(F.when(work, length)).alias("work"))
+    most = lambda period: F.min_by("station", F.when(F.col(period) > 0, F.struct(-F.col(period), F.col("station"))))
+    return spent.groupBy("phone").agg(most("night").alias("home"), most("work").alias("workplace"))
+
+
 def hourly_load(stays: DataFrame) -> DataFrame:
     """``(station, hour, phones, phone_seconds, peak)`` of ``station_stays``,
     with ``hour`` in hours since 1970.
@@ -115,11 +140,7 @@ def hourly_load(stays: DataFrame) -> DataFrame:
     Those of one second are added up first, so that the sweep of an hour has
     3600 steps at most, however many phones a station sees.
     """
-    hours = F.sequence(F.floor(F.col("entered") / 3600), F.floor((F.col("left") - 1) / 3600))
-    parts = stays.where("left > entered").select("phone", "station", "entered", "left", F.explode(hours).alias("hour"))
-    start = F.greatest(F.col("entered") - F.col("hour") * 3600, F.lit(0))
-    end = F.least(F.col("left") - F.col("hour") * 3600, F.lit(3600))
-    parts = parts.select("phone", "station", "hour", start.alias("start"), end.alias("end"))
+    parts = stay_hours(stays)
     present = parts.groupBy("station", "hour", "phone").agg(F.sum(F.col("end") - F.col("start")).alias("seconds"))
     load = present.groupBy("station", "hour").agg(F.count(F.lit(1)).alias("phones"), F.sum("seconds").alias("phone_seconds"))
     come, go = F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))

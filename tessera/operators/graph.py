@@ -76,3 +76,32 @@ def linked_groups(edges: DataFrame) -> DataFrame:
         last = materialize(picks.pop().join(onward, "pick", "left").select("a", F.coalesce("end", "pick").alias("pick")), spark, "picks")
     groups = last.groupBy("pick").agg(F.min("a").alias("group_id"), F.count(F.lit(1)).alias("size"))
     return last.join(groups, "pick").select(F.col("a").alias("vertex"), "group_id", "size")
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, every: int = 8) -> DataFrame:
+    """``(vertex, rank)`` with ``rank = 1 - damping + damping * (the ranks of
+    those linking here, each divided by its number of links)``.
+
+    Ranks start at ``1 - damping`` and only grow. Once no rank grows by more
+    than ``tolerance`` times that start in a round, what all later rounds would
+    add is at most ``tolerance`` of each rank, whatever the graph's shape, as
+    they pass on such a growth just as the first rounds passed on the start.
+    Every ``every`` rounds the ranks are written and the growth is checked.
+    """
+    spark = edges.sparkSession
+    start = 1 - damping
+    once = edges.select("src", "dst").distinct()
+    links = once.groupBy("src").agg(F.count(F.lit(1)).alias("links"))
+    paths = materialize(once.join(links, "src").select(F.col("src").alias("vertex"), "dst", (damping / F.col("links")).alias("share")), spark, "paths")
+    vertices = once.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+    base = materialize(vertices.withColumn("rank", F.lit(start)), spark, "ranks")
+    ranks = base.withColumn("growth", F.lit(start))
+    while not ranks.where(F.col("growth") > tolerance * start).isEmpty():
+        before = ranks.select("vertex", "rank")
+        for _ in range(every):
+            last = before
+            passed = last.join(paths, "vertex").select(F.col("dst").alias("vertex"), (F.col("rank") * F.col("share")).alias("rank"))
+            before = passed.unionByName(base).groupBy("vertex").agg(F.sum("rank").alias("rank"))
+        grown = before.join(last.withColumnRenamed("rank", "last"), "vertex")
+        ranks = materialize(grown.select("vertex", "rank", (F.col("rank") - F.col("last")).alias("growth")), spark, "ranks")
+    return ranks.select("vertex", "rank")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.cells import cell_changes, export_ranges, upsert
+from tessera.operators.cells import cell_changes, export_ranges, row_history, upsert
 from tessera.plans.members import MEMBERS_TO_CELLS_SQL, members_to_cells
 from tessera.session import materialize, run_dir
 from tessera.sinks.cell_store import FileCellStore, write_partitions
@@ -114,3 +114,25 @@ SELECT unhex(format('{:02X}{:02X}{:02X}{:02X}', ip[1], ip[2], ip[3], ip[4])) AS
        CAST(ip[1] // 64 AS INTEGER) AS range_id
 FROM q
 """
+
+
+PROFILE = ["name", "age", "city", "score"]
+
+
+def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of a member's profile in the store and how long it held."""
+    history = row_history(puts(spark, data_dir).where("family = 'f1'"), PROFILE)
+    return history.select("rowkey", "valid_from", "valid_to", *(F.decode(q, "UTF-8").alias(q) for q in PROFILE))
+
+
+MEMBER_HISTORY_SQL = f"""
+WITH m AS (
+  SELECT rowkey, version, {", ".join(f"max(value) FILTER (WHERE qualifier = '{q}') AS {q}" for q in PROFILE)}
+  FROM cell_puts WHERE family = 'f1' AND qualifier IN ('name', 'age', 'city', 'score') GROUP BY rowkey, version),
+h AS (SELECT rowkey, version, {", ".join(f"last_value({q} IGNORE NULLS) OVER w AS {q}" for q in PROFILE)}
+      FROM m WINDOW w AS (PARTITION BY rowkey ORDER BY version ROWS UNBOUNDED PRECEDING)),
+c AS (SELECT *, row(name, age, city, score) IS DISTINCT FROM lag(row(name, age, city, score)) OVER (PARTITION BY rowkey ORDER BY version) AS changed FROM h)
+SELECT rowkey, version AS valid_from, lead(version) OVER (PARTITION BY rowkey ORDER BY version) AS valid_to,
+       {", ".join(f"decode({q}) AS {q}" for q in PROFILE)}
+FROM c WHERE changed
+"""

@@ -61,3 +61,8 @@ reached(vertex, other) AS (
 g AS (SELECT vertex, min(other) AS group_id, count(*) AS size FROM reached GROUP BY vertex)
 SELECT vertex, group_id, CAST(size AS BIGINT) AS size FROM g
 """
+
+
+def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How important each vertex is, by the links that lead to it."""
+    return graph.page_rank(_links(spark, data_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators.dwell import (
     dwell_seconds,
     dwell_totals,
+    homes_and_workplaces,
     hourly_load,
     paired_stays,
     split_station_events,
@@ -211,6 +212,42 @@ FROM n WHERE to_station <> station GROUP BY station, to_station
 """
 
 
+EARTH_KM = 6371.0
+
+
+def commuter_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many phones commute between which home and work stations, and the
+    great-circle distance in km (NULL where a station isn't located)."""
+    places = homes_and_workplaces(station_stays(station_events(spark, data_dir))).where("home is not null and workplace is not null")
+    flows = places.groupBy("home", "workplace").agg(F.count(F.lit(1)).alias("phones"))
+    located = read_table(spark, data_dir, "stations", STATIONS_SCHEMA)
+    at = lambda name: located.select(F.col("station").alias(name), F.radians("lat").alias(f"{name}_lat"), F.radians("lon").alias(f"{name}_lon"))
+    both = flows.join(at("home"), "home", "left").join(at("workplace"), "workplace", "left")
+    half = lambda axis: F.pow(F.sin((F.col(f"workplace_{axis}") - F.col(f"home_{axis}")) / 2), 2)
+    chord = half("lat") + F.cos("home_lat") * F.cos("workplace_lat") * half("lon")
+    distance = 2 * EARTH_KM * F.asin(F.least(F.lit(1.0), F.sqrt(chord)))
+    return both.select("home", "workplace", "phones", F.when(chord.isNotNull(), distance).alias("distance_km"))
+
+
+COMMUTER_FLOWS_SQL = f"""
+WITH stays AS ({PHONE_STAYS_SQL}),
+parts AS (
+  SELECT phone, station, h, epoch(least(leave_time, h + INTERVAL 1 HOUR)) - epoch(greatest(enter_time, h)) AS s
+  FROM (SELECT *, unnest(generate_series(date_trunc('hour', enter_time), leave_time - INTERVAL 1 SECOND, INTERVAL 1 HOUR)) AS h
+        FROM stays WHERE leave_time > enter_time)),
+spent AS (SELECT phone, station, sum(s) FILTER (WHERE hour(h) >= 22 OR hour(h) < 6) AS night,
+                 sum(s) FILTER (WHERE hour(h) BETWEEN 9 AND 16 AND isodow(h) <= 5) AS work FROM parts GROUP BY ALL),
+home AS (SELECT phone, arg_min(station, (-night, station)) AS home FROM spent WHERE night > 0 GROUP BY phone),
+job AS (SELECT phone, arg_min(station, (-work, station)) AS workplace FROM spent WHERE work > 0 GROUP BY phone),
+f AS (SELECT home, workplace, count(*) AS phones FROM home JOIN job USING (phone) GROUP BY ALL)
+SELECT home, workplace, CAST(phones AS BIGINT) AS phones,
+       CASE WHEN a.lat + a.lon + b.lat + b.lon IS NOT NULL THEN
+         2 * {EARTH_KM} * asin(least(1.0, sqrt(sin(radians(b.lat - a.lat) / 2) ** 2
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))) END AS distance_km
+FROM f LEFT JOIN stations a ON a.station = home LEFT JOIN stations b ON b.station = workplace
+"""
+
+
 def approx_station_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct phones per station (exact for small stations)."""
     log = station_log(spark, data_dir).where(F.col("phone").isNotNull() & F.col("station").isNotNull())

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.functions.text import fields, found_words
+from tessera.functions.times import epoch_micros, from_wall_micros
 from tessera.functions.urls import url_host, url_path
 from tessera.operators.ranking import top_within
 from tessera.operators.sketches import heavy_hitters
+from tessera.operators.visits import visits
 from tessera.session import materialize, run_dir
 from tessera.sources.logs import click_records, click_urls
-from tessera.sources.tables import read_lines
+from tessera.sources.tables import read_lines, read_table
 
 # DuckDB statements: the URL field of click lines and the host rule.
 CLICK_URLS_SQL = """
@@ -215,3 +217,26 @@ w AS (SELECT {HOST_SQL} AS host,
       FROM urls WHERE instr(url, '://') > 0)
 SELECT host, word, CAST(count(*) AS BIGINT) AS clicks FROM w GROUP BY host, word
 """
+
+
+VISIT_GAP = 30 * 60_000_000
+
+
+def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits, which half an hour without an event ends, and how
+    many purchases each visit led to. Repeated rows count once."""
+    events = read_table(spark, data_dir, "events").distinct().where("user_id is not null and ts is not null")
+    totals = {"events": F.lit(1), "purchases": (F.coalesce("event_type", F.lit("")) == "purchase").cast("int")}
+    found = visits(events.withColumn("at", epoch_micros(F.col("ts"))), "user_id", "at", VISIT_GAP, totals)
+    start, end = (from_wall_micros(F.col(c)).alias(f"visit_{c}") for c in ("start", "end"))
+    return found.select("user_id", start, end, "events", "purchases")
+
+
+USER_VISITS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+g AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > INTERVAL 30 MINUTE, false) AS apart FROM e),
+v AS (SELECT *, sum(apart::INT) OVER (PARTITION BY user_id ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT user_id, min(ts) AS visit_start, max(ts) AS visit_end, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE event_type = 'purchase') AS BIGINT) AS purchases
+FROM v GROUP BY user_id, visit
+"""

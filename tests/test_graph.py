@@ -2,7 +2,7 @@ import collections
 
 import pytest
 
-from tessera.operators.graph import RoundLimitReached, linked_groups, transitive_closure
+from tessera.operators.graph import RoundLimitReached, linked_groups, page_rank, transitive_closure
 from tessera.plans import graph
 from tests.oracle import assert_same
 
@@ -77,3 +77,24 @@ def test_groups_of_a_chain_a_hub_and_loops(spark):
     got = linked_groups(df).collect()
     assert len(got) == len(parent) and {r.vertex: (r.group_id, r["size"]) for r in got} == {v: (root(v), sizes[root(v)]) for v in parent}
     assert linked_groups(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("which", ["odd", "made"])
+def test_ranks_solve_their_equations(spark, request, which):
+    """Against the exact solution, for the table and for a chain, a cycle, a hub and loops."""
+    import numpy as np
+
+    if which == "odd":
+        df = spark.read.parquet(f"{request.getfixturevalue('odd')}/links.parquet")
+    else:
+        edges = [(i, i + 1) for i in range(60)] + [(i, 60) for i in range(100, 400)] + [(60, 0), (60, 500), (500, 500), (7, 8), (7, 8), (7, 600)]
+        df = spark.createDataFrame(edges, "src long, dst long")
+    edges = {(r.src, r.dst) for r in df.collect()}
+    place = {v: i for i, v in enumerate(sorted({v for e in edges for v in e}))}
+    out = collections.Counter(s for s, _ in edges)
+    passed = np.zeros((len(place), len(place)))
+    for s, d in edges:
+        passed[place[d], place[s]] = 0.85 / out[s]
+    want = np.linalg.solve(np.eye(len(place)) - passed, np.full(len(place), 0.15))
+    got = {r.vertex: r["rank"] for r in page_rank(df).collect()}
+    assert got.keys() == place.keys() and all(abs(got[v] / want[i] - 1) < 1e-4 for v, i in place.items())

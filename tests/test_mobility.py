@@ -12,6 +12,7 @@ ORACLES = [
     ("phone_stays", mobility.phone_stays, mobility.PHONE_STAYS_SQL),
     ("station_hourly_load", mobility.station_hourly_load, mobility.STATION_HOURLY_LOAD_SQL),
     ("station_flows", mobility.station_flows, mobility.STATION_FLOWS_SQL),
+    ("commuter_flows", mobility.commuter_flows, mobility.COMMUTER_FLOWS_SQL),
 ]
 
 

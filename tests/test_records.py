@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.cells import apply_changes, cell_changes, export_ranges, upsert
+from tessera.operators.cells import apply_changes, cell_changes, export_ranges, row_history, upsert
 from tessera.plans import cells, members, people
 from tessera.sinks.cell_store import FileCellStore, write_partitions
 from tessera.sources.json_records import SCANNED_PERSON_SCHEMA, json_records, json_scan
@@ -28,6 +28,7 @@ ORACLES = [
     ("cells_store_writer", cells.cells_store_writer, cells.CELLS_STORE_WRITER_SQL),
     ("cells_sync", cells.cells_sync, cells.CELLS_SYNC_SQL),
     ("client_cells_bulk_load", cells.client_cells_bulk_load, cells.CLIENT_CELLS_BULK_LOAD_SQL),
+    ("member_history", cells.member_history, cells.MEMBER_HISTORY_SQL),
 ]
 
 
@@ -257,3 +258,12 @@ def test_person_file_report(spark, scratch):
     assert (7, " Bo ", 40, "Oslo") in [tuple(r) for r in persons.collect()] and persons.count() == len(good)
     report = {r.city: (r.adults, r.mean_age, r.oldest_id) for r in loading.report_person_file(spark, path, f"{scratch}/out").collect()}
     assert report == {"Oslo": (3, 40.0, 1), "oslo": (1, 18.0, 4), "": (1, 90.0, 5)}
+
+
+def test_history_of_any_span(spark):
+    """Values last over stretches without puts, and repeating them changes nothing."""
+    puts = [("1", "a", b"x", 1), ("1", "a", b"x", 5), ("1", "b", b"", 5), ("1", "a", b"x", 30), ("1", "a", b"y", 31), ("1", "a", b"z", 31), ("1", "b", b"q", 99), ("1", "c", b"q", 50), ("2", "b", b"q", 3)]
+    df = spark.createDataFrame([(k, "f1", *rest) for k, *rest in puts * 2], "rowkey string, family string, qualifier string, value binary, version bigint")
+    for span in (2, 10, 1000):
+        got = {(r.rowkey, r.valid_from, r.valid_to, r.a, r.b) for r in row_history(df, ["a", "b"], span).collect()}
+        assert got == {("1", 1, 5, b"x", None), ("1", 5, 31, b"x", b""), ("1", 31, 99, b"z", b""), ("1", 99, None, b"z", b"q"), ("2", 3, None, None, b"q")}

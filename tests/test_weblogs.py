@@ -23,6 +23,7 @@ ORACLES = [
     ("region_hourly_hits", geoip.region_hourly_hits, geoip.REGION_HOURLY_HITS_SQL),
     ("host_daily_clicks", weblogs.host_daily_clicks, weblogs.HOST_DAILY_CLICKS_SQL),
     ("host_path_terms", weblogs.host_path_terms, weblogs.HOST_PATH_TERMS_SQL),
+    ("user_visits", weblogs.user_visits, weblogs.USER_VISITS_SQL),
 ]
 
 
@@ -162,3 +163,14 @@ def test_words_of_paths(spark, scratch):
     got = {(r.host, r.word): r.clicks for r in weblogs.host_path_terms(spark, scratch).collect()}
     a = dict.fromkeys([("a", w) for w in ("ελλάδα", "新闻", "x", "y", "http", "b", "z")], 1)
     assert got == {("H.net", "news"): 3, ("H.net", "été"): 2, **a}
+
+
+def test_visits_of_any_span(spark):
+    """Events exactly the gap apart stay together, over several spans and in any order."""
+    from tessera.operators.visits import visits
+
+    moments = [("a", t) for t in (0, 10, 20, 30, 41, 41, 51, 300, -5)] + [("b", 5), ("b", 16)]
+    df = spark.createDataFrame(moments[::-1], "who string, at long").repartition(4)
+    for span in (7, 25, 10_000):
+        got = {(r.who, r.start, r.end, r.n) for r in visits(df, "who", "at", 10, {"n": F.lit(1)}, span).collect()}
+        assert got == {("a", -5, 30, 5), ("a", 41, 51, 3), ("a", 300, 300, 1), ("b", 5, 5, 1), ("b", 16, 16, 1)}
