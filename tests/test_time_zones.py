@@ -15,6 +15,10 @@ JOBS = [
     ("stream_station_dwell", streams.stream_station_dwell, streams.STREAM_STATION_DWELL_SQL),
     ("members_to_cells", members.members_to_cells, members.MEMBERS_TO_CELLS_SQL),
     ("top_locations", mobility.top_locations, mobility.TOP_LOCATIONS_SQL),
+    ("station_hourly_load", mobility.station_hourly_load, mobility.STATION_HOURLY_LOAD_SQL),
+    ("commuter_flows", mobility.commuter_flows, mobility.COMMUTER_FLOWS_SQL),
+    ("user_visits", weblogs.user_visits, weblogs.USER_VISITS_SQL),
+    ("stream_status_report", streams.stream_status_report, streams.STREAM_STATUS_REPORT_SQL),
     ("access_log_fields", geoip.access_log_fields, geoip.ACCESS_LOG_FIELDS_SQL),
 ]
 
