@@ -8,6 +8,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.ranking import global_positions
+from tessera.session import materialize
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Per (user, item) the latest rating, ties by the higher rating; pairs
@@ -17,6 +19,21 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return latest.where(F.col("rating").isNotNull()).select("user_id", "item_id", "rating")
 
 
+def numbered(ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Ratings under ids that MLlib takes, which have 31 bits, with the tables
+    ``(id, number)`` of users and items. Numbers keep the order of the ids."""
+    spark = ratings.sparkSession
+
+    def numbers(col: str) -> DataFrame:
+        ids = ratings.select(F.col(col).alias("id")).distinct()
+        return materialize(global_positions(spark, ids, ["id"], "number"), spark, f"{col}_numbers")
+
+    users, items = numbers("user_id"), numbers("item_id")
+    coded = ratings.join(users.select(F.col("id").alias("user_id"), F.col("number").alias("_u")), "user_id")
+    coded = coded.join(items.select(F.col("id").alias("item_id"), F.col("number").alias("_i")), "item_id")
+    return coded.select(F.col("_u").alias("user_id"), F.col("_i").alias("item_id"), "rating"), users, items
+
+
 def fit_als(ratings: DataFrame, rank: int = 10, rounds: int = 5, reg: float = 0.01, seed: int = 7) -> ALSModel:
     """ALS with the penalty scaled by each row's rating count (MLlib's
     weighted-lambda form); each round solves items, then users."""

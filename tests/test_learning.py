@@ -11,6 +11,7 @@ ORACLES = [
     ("labeled_point_scan", learning.labeled_point_scan, learning.LABELED_POINT_SCAN_SQL),
     ("lr_gradient_descent", learning.lr_gradient_descent, learning.LR_GRADIENT_DESCENT_SQL),
     ("assign_clusters", learning.assign_clusters, learning.ASSIGN_CLUSTERS_SQL),
+    ("similar_items", learning.similar_items, learning.SIMILAR_ITEMS_SQL),
 ]
 
 
@@ -205,3 +206,72 @@ def test_classifiers_with_null_labels_embeddings_and_texts(spark, scratch):
     for job in (learning.text_classifier, learning.saved_model_rescore):
         rows = job(spark, scratch).collect()
         assert {r.doc_id for r in rows} == set(range(0, 101, 4)) and all(r.prediction == (r.doc_id % 3 > 0) for r in rows if r.doc_id < 100)
+
+
+def test_similar_items_of_a_busy_user(spark):
+    """One user likes far more items than a block holds."""
+    from itertools import combinations
+
+    from tessera.operators import co_liked
+
+    likes = [(1, i * 7) for i in range(150)] + [(2, i * 7) for i in range(0, 150, 3)] + [(3, 7), (3, 2**40), (4, 5)]
+    users = {}
+    for u, i in likes:
+        users.setdefault(u, set()).add(i)
+    want = {}
+    for items in users.values():
+        for pair in combinations(sorted(items), 2):
+            want[pair] = want.get(pair, 0) + 1
+    df = spark.createDataFrame(likes, "user_id long, item_id long")
+    got = co_liked.shared_users(df, block_items=16).collect()
+    assert len(got) == len(want) and {(r.a, r.b): r.shared_users for r in got} == want
+    best = {(r.item_id, r.rank): (r.similar_id, r.similarity) for r in co_liked.most_similar(df, 5).collect()}
+    assert best[2**40, 1] == (7, 0.5) and (2**40, 2) not in best and (5, 1) not in best
+    assert [best[0, k] for k in range(1, 6)] == [(21 * k, 1.0) for k in range(1, 6)]
+
+
+def test_factors_of_wide_ids(spark, scratch):
+    """Ids beyond 31 bits keep their own factors and recommendations."""
+    import datetime
+
+    when = datetime.datetime(2016, 3, 1)
+    rows = [(2**40 + u, -(2**35) + i, float(1 + (u * i) % 5), when) for u in range(12) for i in range(15) if (u + i) % 4]
+    spark.createDataFrame(rows, "user_id long, item_id long, rating double, rated_at timestamp").write.parquet(f"{scratch}/ratings.parquet")
+    got = {(r.side, r.id) for r in learning.als_factorize(spark, scratch).collect()}
+    assert got == {("user", r[0]) for r in rows} | {("item", r[1]) for r in rows}
+    rated = {r[:2] for r in rows}
+    best = learning.recommend_items(spark, scratch).collect()
+    free = {u: 15 - sum(1 for r in rated if r[0] == u) for u, _ in rated}
+    assert all((r.user_id, r.item_id) not in rated and r.item_id in {i for _, i in rated} for r in best)
+    assert len(best) == sum(min(5, n) for n in free.values())
+
+
+def labelled_texts(spark, path, rows):
+    spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").write.parquet(f"{path}/documents.parquet")
+    spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
+    return path
+
+
+def test_model_selection(spark, scratch):
+    from pyspark.ml import PipelineModel
+
+    good, bad = ["amber", "birch", "cedar"], ["xylem", "yeast", "zebra"]
+    rows = [(i, " ".join((good if i % 2 else bad)[(i + j) % 3] for j in range(4)), i % 2) for i in range(60)]
+    data_dir = labelled_texts(spark, f"{scratch}/data", rows + [(60, None, 1), (61, "amber", None), (62, "xylem", 7)])
+    got = learning.text_model_selection(spark, data_dir, out_dir=f"{scratch}/model").collect()
+    assert [(r.buckets, r.penalty) for r in got] == [(b, p) for b in (20, 1000) for p in (0.001, 0.01, 0.1)]
+    assert all(r.auc >= 0.9 for r in got if r.buckets == 1000)
+    (chosen,) = [r for r in got if r.chosen]
+    assert chosen.auc == max(r.auc for r in got)
+    model = PipelineModel.load(f"{scratch}/model")
+    assert model.stages[1].getNumFeatures() == chosen.buckets and model.stages[2].getRegParam() == chosen.penalty
+    scored = model.transform(spark.createDataFrame(rows, "doc_id long, text string, label int")).collect()
+    assert all(r.prediction == r.label for r in scored)
+
+
+def test_model_selection_without_both_classes(spark, scratch):
+    one = learning.text_model_selection(spark, labelled_texts(spark, f"{scratch}/one", [(i, "a b", 1) for i in range(9)])).collect()
+    none = learning.text_model_selection(spark, labelled_texts(spark, f"{scratch}/none", [(1, None, 1)])).collect()
+    apart = learning.text_model_selection(spark, labelled_texts(spark, f"{scratch}/apart", [(0, "a", 1), (3, "b", 0), (1, "a", 1)])).collect()
+    for rows, area in ((one, None), (none, None), (apart, 0.5)):
+        assert [r.auc for r in rows] == [area] * 6 and sum(r.chosen for r in rows) == 1
