@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,30 +27,26 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float =
     """Keys holding at least ``support`` of all rows, with counts that are at
     most ``error * N`` too low.
 
-    Each task counts its own keys and reports only those with at least
-    ``error`` of its rows, plus its row total. A key under that share in every
-    task loses less than ``error * N`` overall, so summing the reports gives
-    counts within ``error * N``; keys whose estimate reaches
-    ``support - error`` are returned, which includes every true heavy hitter
-    and nothing under ``support - 2 * error``. The table is read once; only a
-    bounded report per task (at most ``1 / error`` keys and the task's row
-    total) is stored and shuffled.
+    Each task keeps a table of at most ``2 / error`` counters. When new keys
+    overfill it, all counters are lowered by the largest one that has to go,
+    and those at zero leave. Every such step takes its amount from more than
+    ``1 / error`` counters, so a key loses less than ``error`` of the task's
+    rows, and the summed counts are less than ``error * N`` too low. Keys whose
+    estimate reaches ``support - error`` are returned, which includes every
+    true heavy hitter and nothing under ``support - error``. The table is read
+    once, and memory and reports don't grow with the number of keys.
     """
+    size = math.ceil(1 / error)
 
     def local_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b[key] for b in batches]
-        if not parts:
-            return
-        keys = pd.concat(parts, ignore_index=True)
-        counts = keys.value_counts()
-        kept = counts[counts >= error * len(keys)]
-        yield pd.DataFrame(
-            {
-                "k": list(kept.index.astype(object)) + [None],
-                "c": list(kept.values.astype("int64")) + [0],
-                "n": [0] * len(kept) + [len(keys)],
-            }
-        )
+        held, rows = pd.Series(dtype="int64"), 0
+        for batch in batches:
+            rows += len(batch)
+            held = held.add(batch[key].value_counts(), fill_value=0).astype("int64")
+            if len(held) > 2 * size:
+                held = held - held.nlargest(size + 1).iloc[-1]
+                held = held[held > 0]
+        yield pd.DataFrame({"k": [*held.index, None], "c": [*held, 0], "n": [0] * len(held) + [rows]})
 
     reports = materialize(df.select(key).mapInPandas(local_counts, "k string, c long, n long"), df.sparkSession, "heavy_hitters")
     total = reports.agg(F.sum("n")).first()[0] or 0

@@ -10,6 +10,7 @@ put leaves the newest value unchanged.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from typing import Protocol
 
@@ -54,9 +55,11 @@ def write_partitions(
 class FileCellStore:
     """A store kept as Parquet files under ``path``, one file per writer.
 
-    File names depend only on the partition, so a retried task overwrites its
-    own earlier file. Reading applies all puts
-    newest-wins, which is what a versioned store returns.
+    A writer fills a hidden file of its own and shows it under a new name when
+    it closes. Attempts of one task that run side by side, retries and later
+    runs therefore never touch each other's files, and a killed attempt leaves
+    nothing that readers see. Reading applies all puts newest-wins, which is
+    what a versioned store returns, so puts delivered twice change nothing.
     """
 
     def __init__(self, path: str):
@@ -77,16 +80,17 @@ class _FileCellWriter:
             path = "file://" + path.removeprefix("file:")
         self.fs, self.root = pafs.FileSystem.from_uri(path)
         self.fs.create_dir(self.root, recursive=True)
-        self.name = f"{self.root}/part-{partition_id:05d}.parquet"
+        self.name = f"part-{partition_id:05d}-{uuid.uuid4().hex}.parquet"
         self.file = None
 
     def put(self, batch: pa.RecordBatch) -> None:
         import pyarrow.parquet as pq
 
         if self.file is None:
-            self.file = pq.ParquetWriter(self.name, batch.schema, filesystem=self.fs)
+            self.file = pq.ParquetWriter(f"{self.root}/_{self.name}", batch.schema, filesystem=self.fs)
         self.file.write_batch(batch)
 
     def close(self) -> None:
         if self.file is not None:
             self.file.close()
+            self.fs.move(f"{self.root}/_{self.name}", f"{self.root}/{self.name}")

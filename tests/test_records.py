@@ -166,6 +166,22 @@ def test_store_writer_batches_and_reruns(spark, sf001, scratch):
     assert sorted(store.read(spark).collect()) == first
 
 
+def test_two_attempts_of_one_task(spark, scratch):
+    """Attempts that write side by side, one of which is killed, keep every put."""
+    import pyarrow as pa
+
+    schema = pa.schema([("rowkey", pa.string()), ("family", pa.string()), ("qualifier", pa.string()), ("value", pa.binary()), ("version", pa.int64())])
+    batch = lambda keys: pa.RecordBatch.from_pylist([{"rowkey": k, "family": "f", "qualifier": "q", "value": b"v", "version": 1} for k in keys], schema)
+    store = FileCellStore(f"{scratch}/store")
+    slow, fast, killed = store.open(0, 0), store.open(0, 1), store.open(0, 0)
+    killed.put(batch("a"))  # never closed
+    slow.put(batch("a"))
+    fast.put(batch("ab"))
+    fast.close()
+    slow.close()
+    assert sorted(r.rowkey for r in store.read(spark).collect()) == ["a", "b"]
+
+
 def test_store_writer_failure_fails_job(spark):
     class Broken:
         def put(self, batch):

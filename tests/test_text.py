@@ -109,3 +109,20 @@ def test_token_counts_with_a_python_tokenizer(spark):
     assert got == {1: 3, 2: None, 3: 0}
     arrays = spark.createDataFrame([(1, ["x", "y"])], "id int, toks array<string>")
     assert token_counts(arrays, "toks").first().n_tokens == 2
+
+
+def test_terms_counted_inside_rows(spark):
+    from tessera.operators.features import term_counts
+
+    rows = [(1, ["b", "a", "b", "", ""]), (2, []), (3, None), (4, ["x"]), (4, ["x"]), (5, ["é"] * 1000 + ["z"])]
+    df = spark.createDataFrame(rows, "id int, tokens array<string>")
+    counted = term_counts(df, "id", "tokens")
+    assert sorted(map(tuple, counted.collect())) == [(1, "", 2.0), (1, "a", 1.0), (1, "b", 2.0), (4, "x", 1.0), (4, "x", 1.0), (5, "z", 1.0), (5, "é", 1000.0)]
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_character_ids(spark):
+    from tessera.functions.alphabet import ALPHABET, char_ids
+
+    df = spark.createDataFrame([(0, ALPHABET), (1, None), (2, ""), (3, "ba")], "id int, t string").coalesce(1)
+    assert {r.id: r.c for r in df.select("id", char_ids("t").alias("c")).collect()} == {0: list(range(77)), 1: None, 2: [], 3: [1, 0]}

@@ -156,6 +156,24 @@ def test_heavy_hitters_split_tasks(spark):
     assert not any(k.startswith("rare") for k in got)
 
 
+def test_heavy_hitters_among_many_keys(spark):
+    """Far more keys than counters, in small batches."""
+    from tessera.operators.sketches import heavy_hitters
+
+    n = 60_000
+    key = F.when(F.col("id") % 50 == 0, "hot").when(F.col("id") % 80 == 1, "warm").otherwise(F.concat(F.lit("k"), "id"))
+    df = spark.range(0, n, 1, 3).select(key.alias("k"))
+    exact = {r.k: r.n for r in df.groupBy("k").agg(F.count("*").alias("n")).where("n > 1").collect()}
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
+    try:
+        got = {r.k: r.hits for r in heavy_hitters(df, "k", 0.01, 0.005).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    assert set(got) == set(exact) == {"hot", "warm"}
+    assert all(exact[k] - 0.005 * n <= got[k] <= exact[k] for k in got)
+
+
 def test_words_of_paths(spark, scratch):
     urls = ["http://u@H.net:80/News/news-Été/été?later=1", "http://H.net/NEWS#old/news", "HTTPS://H.net", "H.net/none", "http://a/Ελλάδα/新闻2新闻_x%20y/http://b/z", "http://"]
     lines = [(f"20160301000000\t{u}",) for u in [*urls, urls[0]]] + [("20160301000000",), ("",)]
