@@ -10,8 +10,9 @@ distance can hardly end below the query's k-th best.
 Centres, rotation and the number of lists to probe are fitted on a sample of
 about ``FIT_VECTORS`` vectors; the number is the smallest that finds ``RECALL``
 of the sample's true neighbours. Every vector is indexed. Lists are split into
-cells of bounded size on both sides, so neither many equal vectors nor many
-queries meet in one task.
+cells of bounded size on both sides, so that many near vectors or queries don't
+meet in one task. Of equal vectors only those with the smallest ids are scanned,
+as ties go to them.
 
 Defined results: vectors that are null, zero, hold null, NaN or infinite
 components, or differ in length from most others take no part, and neither do
@@ -162,7 +163,8 @@ def nearest(vectors: DataFrame, is_query, k: int, vec_id: str = "vec_id", embedd
                     lists = index.lists(index.rotated(matrix(b.column("vec")), queries), index.probes if queries else 1)
                     yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(list(lists.astype(np.int32)), pa.list_(pa.int32())), b.column("vec")], ["id", "lists", "vec"])
 
-        source = rows.where(is_query) if queries else rows
+        # Of equal vectors only the smallest ids can be among the nearest: k, and the query's own.
+        source = rows.where(is_query) if queries else top_within(rows, ["vec"], [F.col("id")], k + 1)
         return source.mapInArrow(run, "id long, lists array<int>, vec array<double>").select("id", "vec", F.explode("lists").alias("list"))
 
     points = materialize(placed(False), spark, "listed-vectors")
