@@ -29,10 +29,11 @@ WEB_LOG_TOPICS = ("weblog", "weblog-app")
 DOCUMENTS_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
-def _source(data_dir: str, table: str, source: str | None) -> tuple[str, str | None]:
-    """The table's file in ``data_dir`` or, given ``source``, every Parquet
-    file in that folder (files may keep arriving there)."""
-    return (source, None) if source else (data_dir, f"{table}.parquet")
+def _source(data_dir: str, table: str, source: str | None) -> str:
+    """The table in ``data_dir``, be it one file or a folder of files, or the
+    folder ``source``; files may keep arriving in either folder."""
+    # A stream takes a folder or a pattern, never a single file: this pattern has one match, the table's path.
+    return source or f"{data_dir.rstrip('/')}/{{{table}}}.parquet"
 
 
 def _folders(spark: SparkSession, name: str, out_dir: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -50,7 +51,7 @@ def stream_url_running_count(
     """Running requests per URL (field 6) over the streamed web log, all
     totals emitted after each batch."""
     out, ckpt = _folders(spark, "url_counts", out_dir, checkpoint)
-    lines = parquet_stream(spark, *_source(data_dir, "stream_log", source), schema=STREAM_LOG_SCHEMA, max_files=max_files)
+    lines = parquet_stream(spark, _source(data_dir, "stream_log", source), schema=STREAM_LOG_SCHEMA, max_files=max_files)
     runner.run_available(counts.url_counts(lines.select("value")), out, ckpt, "complete")
     return runner.latest_complete(spark, out)
 
@@ -67,7 +68,7 @@ def stream_batch_word_count(
     here, so all its intervals are closed; ``closed_intervals`` reads those of
     a stream that goes on."""
     out, ckpt = _folders(spark, "interval_words", out_dir, checkpoint)
-    lines = parquet_stream(spark, *_source(data_dir, "stream_log", source), schema=STREAM_LOG_SCHEMA, max_files=max_files)
+    lines = parquet_stream(spark, _source(data_dir, "stream_log", source), schema=STREAM_LOG_SCHEMA, max_files=max_files)
     runner.run_available(lines, out, ckpt, "append", per_batch=counts.interval_word_counts)
     return runner.summed_batches(spark, out, ["batch_start", "word"], "n")
 
@@ -90,7 +91,7 @@ def stream_running_word_count(
 ) -> DataFrame:
     """Word totals since the start of the streamed documents."""
     out, ckpt = _folders(spark, "running_words", out_dir, checkpoint)
-    docs = parquet_stream(spark, *_source(data_dir, "documents", source), schema=DOCUMENTS_SCHEMA, max_files=max_files)
+    docs = parquet_stream(spark, _source(data_dir, "documents", source), schema=DOCUMENTS_SCHEMA, max_files=max_files)
     runner.run_available(counts.text_word_counts(docs), out, ckpt, "complete")
     return runner.latest_complete(spark, out)
 
@@ -107,7 +108,7 @@ def stream_status_report(
     log. Lines up to a day late count in their own hour, and lines sent again
     count once; ``rejected_requests`` reads the lines set aside."""
     out, ckpt = _folders(spark, "status_report", out_dir, checkpoint)
-    lines = parquet_stream(spark, *_source(data_dir, "stream_log", source), schema=STREAM_LOG_SCHEMA, max_files=max_files)
+    lines = parquet_stream(spark, _source(data_dir, "stream_log", source), schema=STREAM_LOG_SCHEMA, max_files=max_files)
     runner.run_available(counts.distinct_requests(lines), out, ckpt, "append", per_batch=counts.status_partials)
     return counts.status_totals(runner.batches(spark, out)).select("hour", "status", "requests", "bytes")
 
@@ -130,7 +131,7 @@ def kafka_url_running_count(
     """Running requests per URL over web-log records kept as a table of topic
     records; ``follow_topic_urls`` does the same on a live broker."""
     out, ckpt = _folders(spark, "topic_url_counts", out_dir, checkpoint)
-    records = parquet_stream(spark, *_source(data_dir, "topic_log", source), schema=TOPIC_SCHEMA, max_files=max_files)
+    records = parquet_stream(spark, _source(data_dir, "topic_log", source), schema=TOPIC_SCHEMA, max_files=max_files)
     runner.run_available(counts.url_counts(topic_lines(records, topics)), out, ckpt, "complete")
     return runner.latest_complete(spark, out)
 
@@ -154,7 +155,7 @@ def stream_region_hits(
 ) -> DataFrame:
     """Running requests per region over the streamed web log."""
     out, ckpt = _folders(spark, "region_hits", out_dir, checkpoint)
-    lines = parquet_stream(spark, *_source(data_dir, "stream_log", source), schema=STREAM_LOG_SCHEMA, max_files=max_files)
+    lines = parquet_stream(spark, _source(data_dir, "stream_log", source), schema=STREAM_LOG_SCHEMA, max_files=max_files)
     runner.run_available(counts.region_counts(lines, ip_rules(spark, data_dir)), out, ckpt, "complete")
     return runner.latest_complete(spark, out)
 
@@ -170,7 +171,7 @@ def stream_station_dwell(
     """Running dwell per (phone, station) over the streamed station log;
     each batch emits the totals it changed."""
     out, ckpt = _folders(spark, "station_dwell", out_dir, checkpoint)
-    log = parquet_stream(spark, *_source(data_dir, "bs_log", source), schema=BS_LOG_SCHEMA, max_files=max_files)
+    log = parquet_stream(spark, _source(data_dir, "bs_log", source), schema=BS_LOG_SCHEMA, max_files=max_files)
     events, _rejected = split_station_events(log)
     runner.run_available(counts.station_dwell(events), out, ckpt, "update")
     return runner.latest_updates(spark, out, ["phone", "station"])

@@ -8,16 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def parquet_stream(
-    spark: SparkSession, folder: str, glob: str | None = None, schema: str = "", max_files: int | None = None
-) -> DataFrame:
-    """New Parquet files in ``folder`` whose names match ``glob``."""
+def parquet_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """New Parquet files in the folder ``path``, or in all that match it as a pattern."""
     r = spark.readStream.schema(schema)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
     if max_files:
         r = r.option("maxFilesPerTrigger", str(max_files))
-    return r.parquet(folder)
+    return r.parquet(path)
 
 
 def text_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
