@@ -129,7 +129,11 @@ SELECT host, url, hits, CAST(rk AS INTEGER) AS rank FROM r WHERE rk <= 3
 def export_per_host(top: DataFrame, path: str) -> None:
     """Write rows into one folder per host, replacing earlier output. Each
     host's rows go to a single task, so every folder holds one file."""
-    top.repartition("host").write.mode("overwrite").partitionBy("host").parquet(path)
+    # The rows are few but the folders many. A fixed number of tasks isn't merged into one for
+    # its few bytes, and by the second commit algorithm tasks, not the driver, move their folders.
+    tasks = 4 * top.sparkSession.sparkContext.defaultParallelism
+    writer = top.repartition(tasks, "host").write.mode("overwrite").partitionBy("host")
+    writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path)
 
 
 def per_host_url_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 2) -> DataFrame:

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,3 +194,15 @@ def test_visits_of_any_span(spark):
     for span in (7, 25, 10_000):
         got = {(r.who, r.start, r.end, r.n) for r in visits(df, "who", "at", 10, {"n": F.lit(1)}, span).collect()}
         assert got == {("a", -5, 30, 5), ("a", 41, 51, 3), ("a", 300, 300, 1), ("b", 5, 5, 1), ("b", 16, 16, 1)}
+
+
+def test_host_folders_are_written_by_several_tasks(spark, scratch):
+    import glob
+
+    from tessera.plans.weblogs import export_per_host
+
+    top = spark.createDataFrame([(f"h{i}.example", f"http://h{i}.example/", 1, 1) for i in range(60)], "host string, url string, hits long, rank int")
+    export_per_host(top, f"{scratch}/hosts")
+    files = glob.glob(f"{scratch}/hosts/host=*/part-*.parquet")
+    assert len(files) == 60
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
