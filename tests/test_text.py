@@ -126,3 +126,16 @@ def test_character_ids(spark):
 
     df = spark.createDataFrame([(0, ALPHABET), (1, None), (2, ""), (3, "ba")], "id int, t string").coalesce(1)
     assert {r.id: r.c for r in df.select("id", char_ids("t").alias("c")).collect()} == {0: list(range(77)), 1: None, 2: [], 3: [1, 0]}
+
+
+def test_terms_are_counted_a_few_rows_at_a_time():
+    import pyarrow as pa
+
+    from tessera.operators.features import count_terms
+
+    tokens = [None if i % 7 == 0 else ["a", f"w{i}", "a"] for i in range(200)]
+    batch = pa.record_batch({"doc_id": list(range(200)), "tokens": pa.array(tokens, pa.list_(pa.string()))})
+    found = list(count_terms(iter([batch.slice(0, 150), batch.slice(150)])))
+    assert all(len(set(b["doc_id"].to_pylist())) <= 64 for b in found)
+    got = {(r["doc_id"], r["term"]): r["tf"] for b in found for r in b.to_pylist()}
+    assert got == {k: n for i in range(200) if i % 7 for k, n in (((i, "a"), 2.0), ((i, f"w{i}"), 1.0))}
