@@ -146,3 +146,15 @@ def test_mlp_leaves_out_rows_without_label_or_embedding(spark, scratch):
     spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(f"{scratch}/embeddings.parquet")
     got = neural.train_mlp(spark, scratch).collect()
     assert {r.vec_id for r in got} == {i for i in range(0, 80, 5) if i % 6}
+
+
+def test_more_rows_get_more_workers_not_more_rounds(spark):
+    from tessera.operators import averaging
+
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(cores * 10 * averaging.ROUNDS * 4).withColumnRenamed("id", "row")
+    workers = averaging.worker_count(rows, 10)
+    assert workers == 4 * cores and averaging.worker_count(rows.limit(5), 10) == cores
+    shards, rounds = averaging.shard(spark, rows, "row", workers, 10, tasks=cores)
+    assert rounds <= 2 * averaging.ROUNDS
+    assert shards.select("_pkey").distinct().count() == cores
