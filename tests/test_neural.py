@@ -158,3 +158,15 @@ def test_more_rows_get_more_workers_not_more_rounds(spark):
     shards, rounds = averaging.shard(spark, rows, "row", workers, 10, tasks=cores)
     assert rounds <= 2 * averaging.ROUNDS
     assert shards.select("_pkey").distinct().count() == cores
+
+
+def test_workers_in_one_task_are_averaged_by_their_rows(spark):
+    from tessera.operators import averaging
+
+    rows = spark.range(100).withColumnRenamed("id", "row")
+    shards, rounds = averaging.shard(spark, rows, "row", 5, 100, tasks=2)
+    timings = []
+    fit = lambda state, part: {"mean": np.array([part["row"].mean()])}
+    state = averaging.train(spark, shards, rounds, 1, {"mean": np.zeros(1)}, fit, ["row"], timings)
+    assert rounds == 1 and abs(state["mean"][0] - 49.5) < 1e-9
+    assert sorted(w for phase, w, _, _ in timings if phase == "fit") == [0, 1, 2, 3, 4]
