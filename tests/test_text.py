@@ -96,6 +96,17 @@ def test_word_count_text_folder(spark, sf0001, scratch):
         text.word_count(spark, sf0001, out_dir=out)
 
 
+def test_word_vectors_of_more_words_are_learnt_in_more_tasks(spark):
+    from tessera.operators import features
+
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.range(6 * cores).selectExpr("id", "array_repeat('word', 10) AS tokens")
+    assert features.task_count(docs, "tokens", 20) == 3 * cores
+    assert features.task_count(docs, "tokens", 1000) == features.task_count(docs.limit(0), "tokens", 20) == cores
+    vectors = features.document_vectors(docs, "tokens", task_words=20).collect()
+    assert len(vectors) == 6 * cores and all(len(r.vector) == 3 for r in vectors)
+
+
 def test_word2vec_vectors(spark, sf0001):
     rows = text.word2vec_embed(spark, sf0001).collect()
     assert len(rows) == 200 and all(len(r.vector) == 3 for r in rows)
