@@ -170,3 +170,17 @@ def test_workers_in_one_task_are_averaged_by_their_rows(spark):
     state = averaging.train(spark, shards, rounds, 1, {"mean": np.zeros(1)}, fit, ["row"], timings)
     assert rounds == 1 and abs(state["mean"][0] - 49.5) < 1e-9
     assert sorted(w for phase, w, _, _ in timings if phase == "fit") == [0, 1, 2, 3, 4]
+
+
+def test_lstm_step_with_weights_by_gate():
+    rng = np.random.default_rng(6)
+    s = {k: v + rng.normal(0, 0.3, v.shape) for k, v in char_lstm.init(hidden=7, vocab=5).items()}
+    x, h, c = rng.normal(size=(3, 28)), rng.normal(size=(3, 7)), rng.normal(size=(3, 7))
+    i, f, o, g = np.split(x + h @ s["Wh1"], 4, axis=1)
+    sigmoid = lambda v: 1 / (1 + np.exp(-v))
+    c2 = sigmoid(f + s["pf1"] * c) * c + sigmoid(i + s["pi1"] * c) * np.tanh(g)
+    h2 = sigmoid(o + s["po1"] * c2) * np.tanh(c2)
+    weights = char_lstm.by_gate(s["Wh1"])
+    assert weights.shape == (4, 7, 7) and all(w.flags.c_contiguous for w in weights)
+    got = char_lstm.cell(s, 1, weights, char_lstm.by_gate(x), h, c)
+    assert np.allclose(got[0], h2) and np.allclose(got[1], c2)
