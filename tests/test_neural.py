@@ -184,3 +184,14 @@ def test_lstm_step_with_weights_by_gate():
     assert weights.shape == (4, 7, 7) and all(w.flags.c_contiguous for w in weights)
     got = char_lstm.cell(s, 1, weights, char_lstm.by_gate(x), h, c)
     assert np.allclose(got[0], h2) and np.allclose(got[1], c2)
+
+
+def test_prompts_continued_together_read_as_each_alone():
+    rng = np.random.default_rng(7)
+    s = {k: v + rng.normal(0, 0.5, v.shape) for k, v in char_lstm.init(hidden=40).items()}
+    prompts = [rng.integers(0, 77, n) for n in (3, 0, 90, 1, 0, 41, 3)]
+    rngs = lambda: [np.random.default_rng(k) for k in range(len(prompts))]
+    alone = [char_lstm.sample(s, p, 60, 1, r) for p, r in zip(prompts, rngs())]
+    together = char_lstm.sample_all(s, prompts, 60, 1, rngs())
+    assert together.shape == (7, 1, 60) and together.tolist() == alone
+    assert len({tuple(t[0]) for t in alone}) == 7
