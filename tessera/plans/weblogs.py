@@ -77,7 +77,8 @@ SELECT {HOST_SQL} AS host, url, CAST(count(*) AS BIGINT) AS hits FROM urls GROUP
 
 def top_urls_per_host(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` most clicked URLs of every host (ties by URL)."""
-    hits = url_hits(spark, data_dir).where(F.col("host").isNotNull())
+    # Spark moves this filter to the log lines; one on ``host`` would parse the host of every click there.
+    hits = url_hits(spark, data_dir).where(F.col("url").contains("://"))
     return top_within(hits, ["host"], [F.desc("hits"), F.asc("url")], k).select("host", "url", "hits", "rank")
 
 

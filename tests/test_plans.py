@@ -20,6 +20,11 @@ def test_top_k_uses_group_limit(spark, sf001, job):
     assert "WindowGroupLimit" in p and "Partial" in p
 
 
+def test_hosts_are_parsed_once_per_url(spark, sf001):
+    final = plan(weblogs.top_urls_per_host(spark, sf001)).split("== Initial Plan ==")[0]
+    assert "regexp_extract" not in final[final.rindex("HashAggregate") :]
+
+
 def test_top_locations_joins_after_aggregating(spark, sf001):
     df = mobility.top_locations_of(mobility.station_events(spark, sf001), mobility.read_table(spark, sf001, "stations"))
     p = plan(df)

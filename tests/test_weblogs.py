@@ -47,6 +47,14 @@ def test_per_host_export_folders(spark, sf001, scratch):
     assert spark.read.parquet(out).count() == top.count()
 
 
+def test_top_urls_of_odd_urls(spark, scratch):
+    urls = ["http://a.test/x", "http://a.test/x", "://a.test", "a.test/x", "http:/a.test", "http:///x", "x://", "", "http://@:80"]
+    lines = [f"20240101000000\t{u}" for u in urls] + ["", "http://a.test/x", None]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.parquet(f"{scratch}/click_log.parquet")
+    got = sorted(tuple(r) for r in weblogs.top_urls_per_host(spark, scratch).collect())
+    assert got == [("", "http:///x", 1, 1), ("", "http://@:80", 1, 2), ("", "x://", 1, 3), ("a.test", "://a.test", 1, 2), ("a.test", "http://a.test/x", 2, 1)]
+
+
 def test_salted_rowkeys_sorted(spark, sf001):
     keys = [r.rowkey for r in geoip.salted_rowkeys(spark, sf001).collect()]
     assert keys == sorted(keys, key=lambda s: s.encode("utf-8"))
