station_hourly_load: shuffle events and stays once

Symptom: The job shuffles many times the size of the station log.
Evidence: Events were shuffled to drop repeats, again to find each phone's next event, and three more times for a table of first events joined back; the log was read twice for that. Stays were then shuffled four times for three figures.
Fix: Repeats are dropped in the window that finds the next event, and only the first and last events of an hour are shuffled again, by phone. Stays are shuffled once by station and hour, and one sweep gives phones, seconds and peak.
Effect: at 1 GB of input CPU 829 -> 541 s, shuffle 6.35 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.30 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 520 -> 470 MB; at 6 GB of input CPU 4225 -> 2790 s, shuffle 38.88 -> 11.42 GB, spill 2.61 -> 0.00 GB, read 4.60 -> 1.81 GB, longest task 86 -> 74 s, peak JVM execution memory of a task 885 -> 503 MB; with hot keys, at 1 GB of input CPU 824 -> 537 s, shuffle 5.21 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.26 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 520 -> 369 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tessera.functions.times import packed_seconds, packed_timestamp
@@ -61,20 +61,26 @@ def dwell_seconds(events: DataFrame) -> DataFrame:
 
 def with_next(rows: DataFrame, group: str, order: Sequence[str], span: int = 3600) -> DataFrame:
     """``rows`` with a struct ``next`` of the ``order`` columns of the row after
-    each in its group; ``order`` starts with a number and leaves no ties.
+    each in its group; ``order`` starts with a number, and rows equal in all of
+    it count once.
 
     The next row is found inside windows of ``span`` along that number, so one
-    busy group is spread over many tasks; the last row of a window takes the
-    first one of the group's next non-empty window, however far away, from a
-    small table of first rows.
+    busy group is spread over many tasks. The last row of a window takes the
+    first one of the group's next non-empty window, however far away; only such
+    first and last rows are brought together by group.
     """
-    keyed = rows.withColumn("_span", F.floor(F.col(order[0]) / span)).withColumn("_key", F.struct(*order))
-    within = keyed.withColumn("next", F.lead("_key").over(Window.partitionBy(group, "_span").orderBy(*order)))
-    firsts = keyed.groupBy(group, "_span").agg(F.min("_key").alias("_first"))
-    after = F.lead("_first").over(Window.partitionBy(group).orderBy("_span"))
-    following = firsts.select(group, "_span", after.alias("_after"))
-    joined = within.join(following, [group, "_span"], "left").withColumn("next", F.coalesce("next", "_after"))
-    return joined.drop("_span", "_key", "_after")
+
+    def following(window: WindowSpec) -> Column:
+        return F.struct(*[F.lead(c).over(window).alias(c) for c in order])
+
+    part = Window.partitionBy(group, "_span").orderBy(*order)
+    spans = rows.withColumn("_span", F.floor(F.col(order[0]) / span))
+    within = spans.withColumn("_first", F.lag(order[0]).over(part).isNull()).withColumn("next", following(part))
+    within = within.withColumn("_last", F.col("next")[order[0]].isNull())
+    inner = within.where(~F.col("_last") & (F.col("next") != F.struct(*order)))
+    edges = within.where(F.col("_first") | F.col("_last")).drop("next")
+    across = edges.withColumn("next", following(Window.partitionBy(group).orderBy(*order, "_last"))).where("_last")
+    return inner.select(*rows.columns, "next").union(across.select(*rows.columns, "next"))
 
 
 def station_stays(events: DataFrame, span: int = 3600) -> DataFrame:
@@ -82,8 +88,8 @@ def station_stays(events: DataFrame, span: int = 3600) -> DataFrame:
     immediately followed, in the phone's event order (time, then leaves before
     enters, then station), by a leave at the same station. ``entered`` and
     ``left`` are seconds, the times stay packed."""
-    once = events.select("phone", "station", "time", "seconds", "is_enter").distinct()
-    paired = with_next(once, "phone", ["seconds", "is_enter", "station", "time"], span).where(
+    known = events.select("phone", "station", "time", "seconds", "is_enter")
+    paired = with_next(known, "phone", ["seconds", "is_enter", "station", "time"], span).where(
         F.col("is_enter") & ~F.col("next.is_enter") & (F.col("next.station") == F.col("station"))
     )
     return paired.select(
@@ -136,17 +142,26 @@ def hourly_load(stays: DataFrame) -> DataFrame:
     """``(station, hour, phones, phone_seconds, peak)`` of ``station_stays``,
     with ``hour`` in hours since 1970.
 
-    The peak comes from a sweep over the moments at which phones come and go.
-    Those of one second are added up first, so that the sweep of an hour has
-    3600 steps at most, however many phones a station sees.
+    The stays of one station and hour are brought together once, and all three
+    figures come from a sweep over the moments at which phones come and go. Sums
+    up to a moment take in all changes of its second; the last one has the totals.
     """
-    parts = stay_hours(stays)
-    present = parts.groupBy("station", "hour", "phone").agg(F.sum(F.col("end") - F.col("start")).alias("seconds"))
-    load = present.groupBy("station", "hour").agg(F.count(F.lit(1)).alias("phones"), F.sum("seconds").alias("phone_seconds"))
-    come, go = F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))
-    moments = parts.select("station", "hour", F.inline(F.array(come, go))).groupBy("station", "hour", "at").agg(F.sum("change").alias("change"))
-    now = moments.withColumn("present", F.sum("change").over(Window.partitionBy("station", "hour").orderBy("at")))
-    return load.join(now.groupBy("station", "hour").agg(F.max("present").alias("peak")), ["station", "hour"])
+    hour = ["station", "hour"]
+    before = F.lag("phone").over(Window.partitionBy(*hour).orderBy("phone"))
+    parts = stay_hours(stays).withColumn("new", F.when(before == F.col("phone"), 0).otherwise(1))
+    come = F.struct(F.col("start").alias("at"), F.lit(1).alias("change"), F.col("new").alias("phones"))
+    go = F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("phones"))
+    until = Window.partitionBy(*hour).orderBy("at")
+    sums = parts.select(*hour, F.inline(F.array(come, go))).select(
+        *hour,
+        F.sum("phones").over(until).alias("phones"),
+        F.sum(-F.col("at") * F.col("change")).over(until).alias("phone_seconds"),
+        F.sum("change").over(until).alias("present"),
+        F.lead("at").over(until).isNull().alias("last"),
+        "at",
+    )
+    peak = F.max("present").over(until)
+    return sums.withColumn("peak", peak).where("last").select(*hour, "phones", "phone_seconds", "peak")
 
 
 def station_moves(stays: DataFrame, span: int = 3600) -> DataFrame:

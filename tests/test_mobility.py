@@ -1,8 +1,11 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import mobility
-from tessera.operators.dwell import dwell_totals, hourly_load, paired_stays, split_station_events, station_moves, station_stays
+from tessera.operators.dwell import dwell_totals, hourly_load, paired_stays, split_station_events, station_moves, station_stays, with_next
+from tessera.session import materialize
 from tests.oracle import assert_same
 
 ORACLES = [
@@ -149,6 +152,28 @@ def test_hourly_load_counts_every_second(spark):
     assert got == {k: (len(p), seconds, peak) for k, (p, seconds, peak) in want.items()}
 
 
+@pytest.mark.parametrize("span", [1, 10, 10**6])
+def test_next_row_skips_repeats(spark, span):
+    """Repeated rows at the start, at the end and alone in a window."""
+    rows = [("p", 1, "a"), ("p", 2, "a"), ("p", 2, "b"), ("p", 9, "a"), ("p", 50, "a"), ("p", 95, "b"), ("q", 3, "a")]
+    df = spark.createDataFrame(rows * 3 + rows[:2], "phone string, at int, station string")
+    got = [(r.phone, r.at, r.station, r.next.at, r.next.station) for r in with_next(df, "phone", ["at", "station"], span).collect()]
+    want = [(*a, *(b[1:] if a[0] == b[0] else (None, None))) for a, b in zip(rows, [*rows[1:], ("", 0, "")])]
+    assert sorted(got, key=lambda r: r[:3]) == want
+
+
+def test_events_and_stays_are_shuffled_once(spark, sf001):
+    """Events go by phone and hour, then the first and last ones of the hours by phone; stays go by station and hour."""
+    stays = station_stays(mobility.station_events(spark, sf001))
+    keys = {}
+    for name, df in (("stays", stays), ("load", hourly_load(materialize(stays, spark, "stays")))):
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        keys[name] = re.findall(r"[+:]- Exchange hashpartitioning\((\w+)#\d+(?:, (\w+)#\d+L?)?, \d+\)", final)
+        assert len(re.findall(r"[+:]- (?:Broadcast)?Exchange", final)) == len(keys[name])
+    assert keys == {"stays": [("phone", "_span"), ("phone", "")], "load": [("station", "hour")]}
+
+
 def test_moves_over_gaps_and_unpaired_events(spark):
     at = lambda day, time: int(f"201603{day:02}{time:06}")
     rows = [
