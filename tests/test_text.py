@@ -132,6 +132,30 @@ def test_terms_counted_inside_rows(spark):
     assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
 
 
+def test_tf_idf_passes_documents_once(spark):
+    """Empty, missing and repeated documents count as documents too."""
+    import math
+
+    from tessera.operators.features import tf_idf
+
+    passed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def keep(doc):
+        passed.add(1)
+        return True
+
+    rows = [(1, ["a", "b", "a"]), (2, []), (3, None), (4, ["a"]), (4, ["a"]), (None, ["c"])]
+    docs = spark.createDataFrame(rows, "id int, tokens array<string>").where(keep("id"))
+    got = {(r.id, r.term, r.tf, r.idf, r.tfidf) for r in tf_idf(docs, "id", "tokens").collect()}
+    assert passed.value == len(rows)
+    idf = {t: math.log(7 / (n + 1)) for t, n in (("a", 3), ("b", 1), ("c", 1))}
+    terms = [(1, "a", 2.0), (1, "b", 1.0), (4, "a", 1.0), (None, "c", 1.0)]
+    assert got == {(i, t, tf, round(idf[t], 10), round(tf * idf[t], 10)) for i, t, tf in terms}
+    empty = spark.createDataFrame([], "id int, tokens array<string>")
+    assert tf_idf(empty, "id", "tokens").count() == tf_idf(docs.limit(0), "id", "tokens").count() == 0
+
+
 def test_character_ids(spark):
     from tessera.functions.alphabet import ALPHABET, char_ids
 
